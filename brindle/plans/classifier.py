@@ -261,3 +261,142 @@ def classify(prep: Prepared, cfg: neural.TrainConfig, work_root_name: str, spark
 def age_band_classification(spark: SparkSession, data_dir: str, cfg: neural.TrainConfig | None = None) -> DataFrame:
     """The whole classifier job on the registry table."""
     return classify(prepare_from(spark, data_dir), cfg or neural.TrainConfig(), "age_band", spark)
+
+
+def age_band_classification_from_csv(spark: SparkSession, data_dir: str,
+                                     cfg: neural.TrainConfig | None = None) -> DataFrame:
+    """The classifier job over the registry CSV exports.
+
+    Fields equal to a missing-value token are NULL; other text such as
+    'unknown' is a class of its own.  entry_id is parsed as an integer for
+    the split hash.
+    """
+    from brindle.sources import csv_text
+    lines = tables.read_table(spark, data_dir, "registry_csv_lines")
+    rows = csv_text.scan_na_tokens(lines).drop("file_name")
+    prep = prepare(rows, session.new_output_path(spark, "age_band_csv_vocabulary"))
+    return classify(prep, cfg or neural.TrainConfig(), "age_band_csv", spark)
+
+
+# ------------------------------------------------------------------ SQL
+# Reference SQL for DuckDB over views named after the tables.  The shared
+# parts: labelled rows with a row id, the vocabularies, the codes, the
+# exact split and the fixed network as joins over the weights table.
+
+_LABELLED = "l AS (SELECT *, row_number() OVER () AS rid FROM dog_registry WHERE owner_age_band IS NOT NULL)"
+
+_VOCAB = """vocab AS (
+  SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value ASC NULLS LAST) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT 'breed1' AS column_name, breed1 AS value FROM l
+        UNION ALL SELECT DISTINCT 'dog_sex', dog_sex FROM l
+        UNION ALL SELECT DISTINCT 'breed2', breed2 FROM l
+        UNION ALL SELECT DISTINCT 'owner_age_band', owner_age_band FROM l))"""
+
+_CODES = """enc AS (
+  SELECT l.rid, l.entry_id, l.breed1, l.dog_sex, l.breed2, l.owner_age_band,
+         b1.code AS breed1_code, sx.code AS dog_sex_code, b2.code AS breed2_code, ab.code AS label
+  FROM l
+  LEFT JOIN vocab b1 ON b1.column_name = 'breed1' AND b1.value IS NOT DISTINCT FROM l.breed1
+  LEFT JOIN vocab sx ON sx.column_name = 'dog_sex' AND sx.value IS NOT DISTINCT FROM l.dog_sex
+  LEFT JOIN vocab b2 ON b2.column_name = 'breed2' AND b2.value IS NOT DISTINCT FROM l.breed2
+  LEFT JOIN vocab ab ON ab.column_name = 'owner_age_band' AND ab.value = l.owner_age_band)"""
+
+_SPLIT = """sided AS (
+  SELECT enc.*, CASE WHEN row_number() OVER (ORDER BY ('0x' || substr(md5('42:' || entry_id::VARCHAR), 1, 8))::BIGINT, entry_id, rid)
+                           <= ceil(count(*) OVER () / 4.0) THEN 'test' ELSE 'train' END AS side
+  FROM enc)"""
+
+
+def _network(rows: str) -> str:
+    """CTEs scoring the table ``rows`` (rid, breed1_code, dog_sex_code, breed2_code)."""
+    return f"""x AS (SELECT rid, 0 AS unit, breed1_code::DOUBLE AS v FROM {rows}
+       UNION ALL SELECT rid, 1, dog_sex_code::DOUBLE FROM {rows}
+       UNION ALL SELECT rid, 2, breed2_code::DOUBLE FROM {rows}),
+h1s AS (SELECT x.rid, w.to_unit AS unit, sum(w.value * x.v) AS s FROM x JOIN mlp_weights w
+        ON w.layer = 1 AND w.from_unit = x.unit GROUP BY 1, 2),
+h1 AS (SELECT h.rid, h.unit, greatest(h.s + b.value, 0) AS v FROM h1s h JOIN mlp_weights b
+       ON b.layer = 1 AND b.from_unit IS NULL AND b.to_unit = h.unit),
+h2s AS (SELECT x.rid, w.to_unit AS unit, sum(w.value * x.v) AS s FROM h1 x JOIN mlp_weights w
+        ON w.layer = 2 AND w.from_unit = x.unit GROUP BY 1, 2),
+h2 AS (SELECT h.rid, h.unit, greatest(h.s + b.value, 0) AS v FROM h2s h JOIN mlp_weights b
+       ON b.layer = 2 AND b.from_unit IS NULL AND b.to_unit = h.unit),
+zs AS (SELECT x.rid, w.to_unit AS unit, sum(w.value * x.v) AS s FROM h2 x JOIN mlp_weights w
+       ON w.layer = 3 AND w.from_unit = x.unit GROUP BY 1, 2),
+z AS (SELECT h.rid, h.unit, h.s + b.value AS z, max(h.s + b.value) OVER (PARTITION BY h.rid) AS m FROM zs h
+      JOIN mlp_weights b ON b.layer = 3 AND b.from_unit IS NULL AND b.to_unit = h.unit),
+pz AS (SELECT rid, unit, z, m, exp(z - m) / sum(exp(z - m)) OVER (PARTITION BY rid) AS p FROM z),
+scored AS (SELECT rid, list(p ORDER BY unit) AS p, list(z ORDER BY unit) AS zl,
+                  min(CASE WHEN z = m THEN unit END)::INTEGER AS predicted_class,
+                  max(m) + ln(sum(exp(z - m))) AS lse
+           FROM pz GROUP BY rid)"""
+
+
+VOCABULARY_SQL = f"WITH {_LABELLED}, {_VOCAB} SELECT column_name, value, code FROM vocab"
+
+LABEL_CODES_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}
+SELECT entry_id, breed1_code, dog_sex_code, breed2_code FROM enc"""
+
+TARGET_CODES_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}
+SELECT entry_id, owner_age_band, label FROM enc"""
+
+DECODED_CODES_SQL = "SELECT entry_id, breed1, dog_sex, breed2, owner_age_band FROM dog_registry WHERE owner_age_band IS NOT NULL"
+
+ALIGNED_CODES_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}
+SELECT DISTINCT entry_id, breed1_code, dog_sex_code, breed2_code FROM enc"""
+
+CLASS_SIZES_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}
+SELECT label, owner_age_band, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM enc GROUP BY label, owner_age_band"""
+
+EXACT_SPLIT_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}, {_SPLIT}
+SELECT entry_id, side FROM sided"""
+
+SAMPLED_TEST_ROW_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}, {_SPLIT}
+SELECT entry_id, breed1, dog_sex, breed2, owner_age_band FROM sided WHERE side = 'test'
+ORDER BY ('0x' || substr(md5('7:' || entry_id::VARCHAR), 1, 8))::BIGINT, entry_id LIMIT 1"""
+
+SOFTMAX_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}, {_network('enc')}
+SELECT enc.entry_id, scored.p FROM enc JOIN scored ON enc.rid = scored.rid"""
+
+PREDICTED_CLASSES_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}, {_network('enc')}
+SELECT enc.entry_id, scored.predicted_class, v.value AS predicted_band
+FROM enc JOIN scored ON enc.rid = scored.rid
+LEFT JOIN vocab v ON v.column_name = 'owner_age_band' AND v.code = scored.predicted_class"""
+
+PER_ROW_LOSSES_SQL = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}, {_network('enc')}
+SELECT enc.entry_id, enc.label, scored.lse - scored.zl[enc.label + 1] AS loss_logits,
+       -ln(greatest(scored.p[enc.label + 1], 1e-7)) AS loss_probs
+FROM enc JOIN scored ON enc.rid = scored.rid"""
+
+PREDICT_ALL_ROWS_SQL = f"""WITH {_LABELLED}, {_VOCAB},
+a AS (SELECT r.*, row_number() OVER () AS rid, b1.code AS breed1_code, sx.code AS dog_sex_code, b2.code AS breed2_code
+      FROM dog_registry r
+      LEFT JOIN vocab b1 ON b1.column_name = 'breed1' AND b1.value IS NOT DISTINCT FROM r.breed1
+      LEFT JOIN vocab sx ON sx.column_name = 'dog_sex' AND sx.value IS NOT DISTINCT FROM r.dog_sex
+      LEFT JOIN vocab b2 ON b2.column_name = 'breed2' AND b2.value IS NOT DISTINCT FROM r.breed2),
+known AS (SELECT * FROM a WHERE breed1_code IS NOT NULL AND dog_sex_code IS NOT NULL AND breed2_code IS NOT NULL),
+{_network('known')}
+SELECT a.entry_id, scored.p, scored.predicted_class, v.value AS predicted_band
+FROM a LEFT JOIN scored ON a.rid = scored.rid
+LEFT JOIN vocab v ON v.column_name = 'owner_age_band' AND v.code = scored.predicted_class"""
+
+_TEST_SCORED = f"""WITH {_LABELLED}, {_VOCAB}, {_CODES}, {_SPLIT},
+test AS (SELECT * FROM sided WHERE side = 'test'), {_network('test')},
+ts AS (SELECT test.*, scored.p, scored.predicted_class FROM test JOIN scored ON test.rid = scored.rid)"""
+
+FIXED_WEIGHT_METRICS_SQL = f"""{_TEST_SCORED}
+SELECT count(*)::BIGINT AS rows, avg(-ln(greatest(p[label + 1], 1e-7))) AS loss,
+       avg(list_sum(list_transform(p, lambda q: (label - q) * (label - q))) / len(p)) AS mse,
+       avg(CASE WHEN predicted_class = label THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM ts"""
+
+CONFUSION_SQL = f"""{_TEST_SCORED}
+SELECT label AS actual_class, predicted_class, count(*)::BIGINT AS rows FROM ts GROUP BY 1, 2"""
+
+PREDICTION_REPORT_SQL = f"""{_TEST_SCORED},
+sm AS (SELECT *, list_transform(p, lambda q: exp(q - list_max(p))) AS e FROM ts)
+SELECT entry_id, breed1, breed1_code, dog_sex, dog_sex_code, breed2, breed2_code, p,
+       list_transform(e, lambda q: q / list_sum(e)) AS p_softmax, predicted_class, label AS actual_class,
+       -ln(greatest(p[label + 1], 1e-7)) AS loss,
+       list_max(p) + ln(list_sum(e)) - p[label + 1] AS loss_reference
+FROM sm"""

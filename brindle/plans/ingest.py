@@ -200,3 +200,58 @@ def registry_current(spark: SparkSession, data_dir: str) -> DataFrame:
     path = session.stable_output_path(spark, "registry_current", data_dir)
     table = upsert_current(tables.registry(spark, data_dir), path)
     return current_view(table, tables.REGISTRY_COLUMNS)
+
+
+# ------------------------------------------------------------------ SQL
+# Reference SQL for DuckDB over views named after the tables.
+
+MATERIALIZED_REGISTRY_SQL = "SELECT * FROM dog_registry"
+
+DEDUPLICATED_REGISTRY_SQL = "SELECT DISTINCT * FROM dog_registry"
+
+EXPORT_BY_SNAPSHOT_SQL = """
+SELECT snapshot_date, count(*)::BIGINT AS rows, count(DISTINCT dog_id)::BIGINT AS dogs,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM (SELECT DISTINCT * FROM dog_registry) GROUP BY snapshot_date
+"""
+
+VALIDATED_REGISTRY_SQL = """
+WITH t AS (
+  SELECT entry_id, snapshot_date,
+    CASE WHEN owner_id IS NULL THEN 'owner_missing'
+         WHEN dog_sex IS NULL OR dog_sex NOT IN ('m', 'f') THEN 'sex_invalid'
+         WHEN birth_year IS NULL OR NOT regexp_full_match(birth_year, '[0-9]{4}')
+              OR TRY_CAST(birth_year AS INTEGER) < 1990
+              OR TRY_CAST(birth_year AS INTEGER) > year(snapshot_date) THEN 'birth_year_invalid'
+         WHEN breed1 IS NULL AND breed2 IS NULL THEN 'breed_missing'
+         WHEN owner_age_band IS NOT NULL AND owner_age_band NOT IN
+              ('11-20', '21-30', '31-40', '41-50', '51-60', '61-70', '71-80', '81-90', '91-100') THEN 'age_band_invalid'
+    END AS reason
+  FROM dog_registry)
+SELECT entry_id, snapshot_date, reason IS NULL AS valid, reason FROM t
+"""
+
+VALIDATED_CEREALS_SQL = """
+WITH t AS (
+  SELECT product_id,
+    CASE WHEN calories IS NULL OR protein IS NULL OR fat IS NULL OR sodium IS NULL OR fiber IS NULL OR carbo IS NULL
+              OR sugars IS NULL OR potass IS NULL OR vitamins IS NULL OR shelf IS NULL OR weight IS NULL
+              OR cups IS NULL THEN 'feature_missing'
+         WHEN rating IS NULL THEN 'rating_missing'
+         WHEN type IS NULL OR type NOT IN ('C', 'H') THEN 'type_invalid'
+         WHEN shelf NOT IN (1, 2, 3) THEN 'shelf_invalid'
+    END AS reason
+  FROM cereal_products)
+SELECT product_id, reason IS NULL AS valid, reason FROM t
+"""
+
+REGISTRY_CURRENT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM dog_registry),
+g AS (SELECT dog_id, min(snapshot_date) AS first_snapshot, count(DISTINCT snapshot_date)::INTEGER AS snapshots
+      FROM d GROUP BY dog_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY dog_id ORDER BY snapshot_date DESC, loaded_at DESC, entry_id DESC) AS rn
+      FROM d)
+SELECT r.dog_id, r.entry_id, r.snapshot_date, r.loaded_at, r.owner_id, r.owner_age_band, r.district, r.breed1,
+       r.breed1_mixed, r.breed2, r.breed2_mixed, r.birth_year, r.dog_sex, r.coat_color, g.first_snapshot, g.snapshots
+FROM r JOIN g ON r.dog_id = g.dog_id WHERE r.rn = 1
+"""

@@ -179,3 +179,125 @@ def first_and_last_snapshot_pairs(spark: SparkSession, data_dir: str) -> DataFra
 def first_arrivals(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first n rows by arrival time, then entry id (a top-n, not a sort)."""
     return tables.registry(spark, data_dir).orderBy("loaded_at", "entry_id").limit(n)
+
+
+# ------------------------------------------------------------------ SQL
+# Reference SQL for the jobs above, written for DuckDB over views named
+# after the tables; the tests compare each job with its statement.
+
+def _pure_sql(value: str) -> str:
+    return (f"((breed1 = '{value}' AND breed1_mixed IS NULL AND breed2 IS NULL) OR "
+            f"(breed2 = '{value}' AND breed2_mixed IS NULL AND breed1 IS NULL))")
+
+
+PURE_LABRADOR_SQL = _pure_sql("Labrador Retriever")
+PURE_CHIHUAHUA_SQL = _pure_sql("Chihuahua")
+
+REGISTRY_PROFILE_SQL = f"""
+WITH counts AS (SELECT owner_id, count(*) AS n FROM dog_registry WHERE owner_id IS NOT NULL GROUP BY owner_id),
+kept AS (SELECT r.*, c.n FROM dog_registry r JOIN counts c ON r.owner_id = c.owner_id),
+sizes AS (SELECT n, count(*) AS c FROM kept GROUP BY n),
+ranked AS (SELECT n, sum(c) OVER (ORDER BY n) AS cum, sum(c) OVER () AS tot FROM sizes),
+q AS (SELECT min(CASE WHEN cum >= ceil(0.25 * tot) THEN n END) AS p25,
+             min(CASE WHEN cum >= ceil(0.5 * tot) THEN n END) AS p50,
+             min(CASE WHEN cum >= ceil(0.75 * tot) THEN n END) AS p75 FROM ranked),
+s AS (SELECT count(*) AS rows_owned, min(n) AS n_min, max(n) AS n_max, avg(n) AS n_mean, stddev_samp(n) AS n_stddev,
+             count(*) FILTER (WHERE {PURE_LABRADOR_SQL}) AS lab, count(*) FILTER (WHERE {PURE_CHIHUAHUA_SQL}) AS chi
+      FROM kept),
+t AS (SELECT count(*) AS rows_total FROM dog_registry)
+SELECT t.rows_total::BIGINT AS rows_total, s.rows_owned::BIGINT AS rows_owned, s.n_min::BIGINT AS n_min,
+       q.p25::BIGINT AS n_p25, q.p50::BIGINT AS n_p50, q.p75::BIGINT AS n_p75, s.n_max::BIGINT AS n_max,
+       s.n_mean::DOUBLE AS n_mean, s.n_stddev::DOUBLE AS n_stddev,
+       s.lab::BIGINT AS labrador_rows, 100.0::DOUBLE * s.lab / NULLIF(t.rows_total, 0) AS labrador_pct,
+       s.chi::BIGINT AS chihuahua_rows, 100.0::DOUBLE * s.chi / NULLIF(t.rows_total, 0) AS chihuahua_pct
+FROM t, s, q
+"""
+
+ATTACH_GROUP_COUNT_SQL = """
+SELECT r.entry_id, r.owner_id, r.snapshot_date, c.n::BIGINT AS dogs_per_owner
+FROM dog_registry r
+JOIN (SELECT owner_id, count(*) AS n FROM dog_registry WHERE owner_id IS NOT NULL GROUP BY owner_id) c
+  ON r.owner_id = c.owner_id
+"""
+
+SHARE_OF_TOTAL_SQL = f"""
+WITH t AS (SELECT count(*) AS total FROM dog_registry),
+m AS (SELECT count(*) FILTER (WHERE {PURE_LABRADOR_SQL}) AS lab, count(*) FILTER (WHERE {PURE_CHIHUAHUA_SQL}) AS chi
+      FROM dog_registry WHERE owner_id IS NOT NULL)
+SELECT 'Labrador Retriever' AS value, m.lab::BIGINT AS matches, t.total::BIGINT AS total,
+       100.0::DOUBLE * m.lab / NULLIF(t.total, 0) AS pct FROM t, m
+UNION ALL
+SELECT 'Chihuahua', m.chi::BIGINT, t.total::BIGINT, 100.0::DOUBLE * m.chi / NULLIF(t.total, 0) FROM t, m
+"""
+
+DISTINCT_COUNTS_SQL = """
+SELECT count(DISTINCT owner_id)::BIGINT AS owners, count(DISTINCT dog_id)::BIGINT AS dogs,
+       count(DISTINCT owner_age_band)::BIGINT AS classes
+FROM dog_registry
+"""
+
+ROWS_PER_OWNER_SQL = "SELECT owner_id, count(*)::BIGINT AS rows FROM dog_registry GROUP BY owner_id"
+
+ROW_COUNTS_SQL = """
+SELECT count(*)::BIGINT AS rows, count(owner_id)::BIGINT AS owned_rows, count(owner_age_band)::BIGINT AS labelled_rows,
+       count(DISTINCT entry_id)::BIGINT AS distinct_rows
+FROM dog_registry
+"""
+
+OWNER_SIZE_HISTOGRAM_SQL = """
+SELECT n::BIGINT AS n, count(*)::BIGINT AS owners, (n * count(*))::BIGINT AS rows
+FROM (SELECT owner_id, count(*) AS n FROM dog_registry WHERE owner_id IS NOT NULL GROUP BY owner_id)
+GROUP BY n
+"""
+
+ALL_BREED_SHARES_SQL = """
+WITH v AS (SELECT DISTINCT breed FROM (SELECT breed1 AS breed FROM dog_registry UNION ALL
+                                       SELECT breed2 FROM dog_registry) WHERE breed IS NOT NULL),
+p AS (SELECT CASE WHEN breed1 IS NOT NULL AND breed1_mixed IS NULL AND breed2 IS NULL THEN breed1
+                  WHEN breed2 IS NOT NULL AND breed2_mixed IS NULL AND breed1 IS NULL THEN breed2 END AS breed
+      FROM dog_registry),
+c AS (SELECT breed, count(*) AS pure_rows FROM p WHERE breed IS NOT NULL GROUP BY breed),
+t AS (SELECT count(*) AS total FROM dog_registry)
+SELECT v.breed, coalesce(c.pure_rows, 0)::BIGINT AS pure_rows, t.total::BIGINT AS total,
+       100.0::DOUBLE * coalesce(c.pure_rows, 0) / NULLIF(t.total, 0) AS pct
+FROM v LEFT JOIN c ON v.breed = c.breed, t
+"""
+
+PROFILE_BY_SNAPSHOT_SQL = f"""
+WITH s AS (SELECT snapshot_date, count(*) AS rows_total, count(owner_id) AS rows_owned,
+                  count(*) FILTER (WHERE owner_id IS NOT NULL AND {PURE_LABRADOR_SQL}) AS lab,
+                  count(*) FILTER (WHERE owner_id IS NOT NULL AND {PURE_CHIHUAHUA_SQL}) AS chi
+           FROM dog_registry GROUP BY snapshot_date),
+g AS (SELECT snapshot_date, owner_id, count(*) AS c FROM dog_registry WHERE owner_id IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT snapshot_date, sum(c * c)::DOUBLE / sum(c) AS n_mean, max(c) AS n_max FROM g GROUP BY 1)
+SELECT s.snapshot_date, s.rows_total::BIGINT AS rows_total, s.rows_owned::BIGINT AS rows_owned, m.n_mean,
+       m.n_max::BIGINT AS n_max, 100.0::DOUBLE * s.lab / NULLIF(s.rows_total, 0) AS labrador_pct,
+       100.0::DOUBLE * s.chi / NULLIF(s.rows_total, 0) AS chihuahua_pct
+FROM s LEFT JOIN m ON s.snapshot_date = m.snapshot_date
+"""
+
+SELECTED_COLUMNS_SQL = "SELECT owner_id, breed1, breed2, dog_sex FROM dog_registry"
+
+RENAMED_BIRTH_YEAR_SQL = """
+SELECT entry_id, snapshot_date, loaded_at, dog_id, owner_id, owner_age_band, district, breed1, breed1_mixed,
+       breed2, breed2_mixed, birth_year AS gj, dog_sex, coat_color
+FROM dog_registry
+"""
+
+LABRADOR_OR_DISTRICT_SQL = """
+SELECT * FROM dog_registry
+WHERE (breed1 = 'Labrador Retriever' AND breed1_mixed IS NULL) OR (district = 3 AND owner_age_band = '31-40')
+"""
+
+PURE_LABRADORS_SQL = f"SELECT * FROM dog_registry WHERE {PURE_LABRADOR_SQL}"
+
+LABELLED_ROWS_SQL = "SELECT * FROM dog_registry WHERE owner_age_band IS NOT NULL"
+
+SNAPSHOT_PAIRS_SQL = """
+SELECT a.dog_id, b.entry_id AS entry_id_2019, b.owner_id AS owner_id_2019, b.district AS district_2019,
+       a.entry_id AS entry_id_2024, a.owner_id AS owner_id_2024, a.district AS district_2024
+FROM (SELECT * FROM dog_registry WHERE snapshot_date = DATE '2024-03-07') a
+JOIN (SELECT * FROM dog_registry WHERE snapshot_date = DATE '2019-03-07') b ON a.dog_id = b.dog_id
+"""
+
+FIRST_ARRIVALS_SQL = "SELECT * FROM dog_registry ORDER BY loaded_at, entry_id LIMIT 20"
