@@ -309,21 +309,22 @@ _SPLIT = """sided AS (
 
 def _network(rows: str) -> str:
     """CTEs scoring the table ``rows`` (rid, breed1_code, dog_sex_code, breed2_code)."""
-    return f"""x AS (SELECT rid, 0 AS unit, breed1_code::DOUBLE AS v FROM {rows}
+    return f"""bias AS (SELECT layer, to_unit, sum(value) AS value FROM mlp_weights WHERE from_unit IS NULL GROUP BY 1, 2),
+x AS (SELECT rid, 0 AS unit, breed1_code::DOUBLE AS v FROM {rows}
        UNION ALL SELECT rid, 1, dog_sex_code::DOUBLE FROM {rows}
        UNION ALL SELECT rid, 2, breed2_code::DOUBLE FROM {rows}),
 h1s AS (SELECT x.rid, w.to_unit AS unit, sum(w.value * x.v) AS s FROM x JOIN mlp_weights w
         ON w.layer = 1 AND w.from_unit = x.unit GROUP BY 1, 2),
-h1 AS (SELECT h.rid, h.unit, greatest(h.s + b.value, 0) AS v FROM h1s h JOIN mlp_weights b
-       ON b.layer = 1 AND b.from_unit IS NULL AND b.to_unit = h.unit),
+h1 AS (SELECT h.rid, h.unit, greatest(h.s + coalesce(b.value, 0), 0) AS v FROM h1s h LEFT JOIN bias b
+       ON b.layer = 1 AND b.to_unit = h.unit),
 h2s AS (SELECT x.rid, w.to_unit AS unit, sum(w.value * x.v) AS s FROM h1 x JOIN mlp_weights w
         ON w.layer = 2 AND w.from_unit = x.unit GROUP BY 1, 2),
-h2 AS (SELECT h.rid, h.unit, greatest(h.s + b.value, 0) AS v FROM h2s h JOIN mlp_weights b
-       ON b.layer = 2 AND b.from_unit IS NULL AND b.to_unit = h.unit),
+h2 AS (SELECT h.rid, h.unit, greatest(h.s + coalesce(b.value, 0), 0) AS v FROM h2s h LEFT JOIN bias b
+       ON b.layer = 2 AND b.to_unit = h.unit),
 zs AS (SELECT x.rid, w.to_unit AS unit, sum(w.value * x.v) AS s FROM h2 x JOIN mlp_weights w
        ON w.layer = 3 AND w.from_unit = x.unit GROUP BY 1, 2),
-z AS (SELECT h.rid, h.unit, h.s + b.value AS z, max(h.s + b.value) OVER (PARTITION BY h.rid) AS m FROM zs h
-      JOIN mlp_weights b ON b.layer = 3 AND b.from_unit IS NULL AND b.to_unit = h.unit),
+z AS (SELECT h.rid, h.unit, h.s + coalesce(b.value, 0) AS z, max(h.s + coalesce(b.value, 0)) OVER (PARTITION BY h.rid) AS m FROM zs h
+      LEFT JOIN bias b ON b.layer = 3 AND b.to_unit = h.unit),
 pz AS (SELECT rid, unit, z, m, exp(z - m) / sum(exp(z - m)) OVER (PARTITION BY rid) AS p FROM z),
 scored AS (SELECT rid, list(p ORDER BY unit) AS p, list(z ORDER BY unit) AS zl,
                   min(CASE WHEN z = m THEN unit END)::INTEGER AS predicted_class,
