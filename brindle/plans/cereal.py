@@ -28,7 +28,7 @@ GRID_MAX_ITER = [1, 10, 100, 1000, 10000]
 GRID_LOSS = ["squaredError", "huber"]
 GRID_REG_PARAM = [0.0, 0.5, 1.0]
 GRID_ELASTIC_NET = [0.0, 0.5, 1.0]
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 def prepared_split(spark: SparkSession, data_dir: str, features: list[str], name: str) -> DataFrame:
@@ -253,8 +253,10 @@ def _fit_family(train: DataFrame, loss: str, reg_param: float, en: float, iters:
     """Fit one (loss, reg_param, elastic_net_param) for each max_iter.
 
     A fit that took no iterations (a direct normal-equation solve) does not
-    depend on max_iter and is shared; an invalid combination is reported
-    once as skipped for all its max_iter values.
+    depend on max_iter, and one that stopped before its limit (converged)
+    is what every larger limit gives too, so both are shared; the solvers
+    are deterministic on the same data.  An invalid combination is
+    reported once as skipped for all its max_iter values.
     """
     out = {}
     for m in sorted(iters):
@@ -267,11 +269,28 @@ def _fit_family(train: DataFrame, loss: str, reg_param: float, en: float, iters:
             for mi in iters:
                 out.setdefault(mi, ("fitted", fit))
             break
+        if fit.iterations < m:
+            for mi in iters:
+                if mi > m:
+                    out.setdefault(mi, ("fitted", fit))
+            break
     return out
 
 
 def grid_trials(split: DataFrame) -> list[dict]:
-    """Every grid point with its status, fit and train/test RMSE."""
+    """Every grid point with its status, fit and train/test RMSE.
+
+    The split is cached for the duration of the grid: every fit and the
+    final scoring pass read it.
+    """
+    split = split.persist()
+    try:
+        return _grid_trials(split)
+    finally:
+        split.unpersist()
+
+
+def _grid_trials(split: DataFrame) -> list[dict]:
     train = _train(split)
     points = grid_points()
     families: dict[tuple, list[int]] = {}
