@@ -109,3 +109,21 @@ def test_export_rerun_replaces_partitions(spark):
     again = sorted(tuple(r) for r in ingest.export_by_snapshot(df, path).collect())
     assert first == again and [r[1] for r in first] == [1, 1]
     assert spark.read.parquet(path).count() == 2
+
+
+def test_watermark_drops_rows_after_their_window_closed(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    early = registry_rows(spark, [(1, D19, t(7), 10, 5, "Pudel"), (2, D19, t(8), 11, 5, "Boxer")])
+    newer = registry_rows(spark, [(3, D20, t(5, 3, 2020), 12, 5, "Mops"), (4, D20, t(6, 3, 2020), 13, 5, "Mops")])
+    newer_b = registry_rows(spark, [(6, D20, t(7, 3, 2020), 15, 5, "Mops")])
+    too_late = registry_rows(spark, [(5, D19, t(8, 3, 2020), 14, 5, "Pudel")])
+    # Chained stateful steps filter late rows against the previous batch's
+    # watermark, so the late row comes two batches after the newer snapshot.
+    for i, part in enumerate((early, newer, newer_b, too_late, newer)):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"batch_{i}"))
+    stream = feed.registry_source(spark, landing + "/*", early.schema, max_files_per_trigger=1)
+    target = os.path.join(root, "out")
+    feed.windowed_snapshot_counts(stream, target, os.path.join(root, "cp"))
+    got = {r["snapshot_date"]: r["rows"] for r in spark.read.parquet(target).collect()}
+    assert got == {D19: 2}
