@@ -35,13 +35,18 @@ class Prepared:
 
 
 def prepare(registry: DataFrame, vocab_path: str) -> Prepared:
-    """Drop unlabelled rows, build and write the vocabularies, add codes and label."""
+    """Drop unlabelled rows, build and write the vocabularies, add codes and label.
+
+    The coded rows are written beside the vocabulary (``<vocab_path>_rows``):
+    the split and training read them several times.
+    """
     labelled = rel.drop_missing(registry, LABEL)
     vocab = sinks.write_table(encoding.vocabulary(labelled, INPUTS + [LABEL]), vocab_path)
     size = vocab.count()
     coded = encoding.encode(labelled, vocab, INPUTS, vocab_size=size)
     coded = encoding.encode(coded, vocab, [LABEL], suffix="_label", vocab_size=size)
     coded = coded.withColumnRenamed(f"{LABEL}_label", "label")
+    coded = sinks.write_table(coded, vocab_path + "_rows")
     return Prepared(coded, vocab, size)
 
 

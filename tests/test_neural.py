@@ -71,7 +71,8 @@ def test_training_learns_a_separable_problem(spark):
     df = spark.createDataFrame(rows, "k long, a int, b int, c int, label int")
     cfg = neural.TrainConfig(epochs=60, batch_size=64, learning_rate=0.01, rows_per_shard=1000, epochs_per_round=20)
     net, hist, rounds = neural.train(df, ["a", "b", "c"], "label", 3, "k", cfg)
-    assert len(hist) == 60 and rounds[-1]["shards"] == 3
+    slots = spark.sparkContext.defaultParallelism
+    assert len(hist) == 60 and rounds[-1]["shards"] == slots * -(-3 // slots)
     assert hist[-1]["loss"] < hist[0]["loss"]
     acc = neural.score_table(df, net, ["a", "b", "c"]).agg(F.avg((F.col("predicted_class") == F.col("label")).cast("double"))).first()[0]
     assert acc > max(np.bincount(y)) / n + 0.2
