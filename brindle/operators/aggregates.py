@@ -46,12 +46,16 @@ def attach_group_count(df: DataFrame, key: str, out_col: str, *,
     n_rows = kept.select(key).count()
     threshold = max(int(min_hot_rows), int(math.ceil(n_rows / max(1, max_hot_keys))))
     hot = counts.where(F.col("_n") >= threshold).select(key, F.col("_n").alias("_hot_n"))
+    # One struct join key (key, salt): the shuffle must hash both parts, so
+    # the salted rows of a hot key spread over many partitions.
     cold = counts.where(F.col("_n") < threshold).select(
-        key, F.lit(0).alias("_salt"), F.col("_n").alias("_cold_n"))
+        F.struct(F.col(key).alias("k"), F.lit(0).cast("long").alias("s")).alias("_jk"),
+        F.col("_n").alias("_cold_n"))
     tagged = kept.join(F.broadcast(hot), key, "left")
     spread = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]), F.lit(salts)) + 1
-    salted = tagged.withColumn("_salt", F.when(F.col("_hot_n").isNull(), F.lit(0)).otherwise(spread))
-    joined = salted.join(cold, [key, "_salt"], "left")
+    salt = F.when(F.col("_hot_n").isNull(), F.lit(0)).otherwise(spread).cast("long")
+    salted = tagged.withColumn("_jk", F.struct(F.col(key).alias("k"), salt.alias("s")))
+    joined = salted.join(cold, "_jk", "left")
     out = joined.withColumn(out_col, F.coalesce(F.col("_hot_n"), F.col("_cold_n")).cast("bigint"))
     return out.select(*df.columns, out_col)
 
@@ -72,23 +76,17 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
 
 
-def sole_value_counts(df: DataFrame, values: list[str]) -> list[Column]:
-    """One ``count_if`` per value of the pure-breed test, for use in one ``agg``."""
-    return [F.count_if(sole_value(v)).alias(f"_m{i}") for i, v in enumerate(values)]
+def share_of_total(df: DataFrame, values: list[str], matched: Column) -> DataFrame:
+    """Pure-value rows among the rows where ``matched`` holds, per value,
+    with their share of all rows of ``df``.
 
-
-def share_of_total(matched: DataFrame, values: list[str], total: DataFrame) -> DataFrame:
-    """Pure-value rows of ``matched`` per value, with their share of a total.
-
-    ``matched`` is the table whose rows are tested (e.g. rows with an owner);
-    ``total`` is a one-row table with column ``total``, counted before any
-    rows were dropped.  One pass over ``matched`` computes every value.
+    The denominator counts every row of ``df`` (before ``matched`` drops
+    any), the numerators only matched rows; one aggregation computes all.
     Output: value, matches, total, pct (NULL when total is 0).
     """
-    counts = matched.agg(*sole_value_counts(matched, values)).withColumn("_one", F.lit(1))
-    counts = counts.join(F.broadcast(total.select(F.col("total").cast("bigint"), F.lit(1).alias("_one"))), "_one")
-    rows = [F.struct(F.lit(v).alias("value"), F.col(f"_m{i}").cast("bigint").alias("matches"))
-            for i, v in enumerate(values)]
+    counts = df.agg(F.count(F.lit(1)).cast("bigint").alias("total"),
+                    *[F.count_if(matched & sole_value(v)).cast("bigint").alias(f"_m{i}") for i, v in enumerate(values)])
+    rows = [F.struct(F.lit(v).alias("value"), F.col(f"_m{i}").alias("matches")) for i, v in enumerate(values)]
     return (counts.select(F.explode(F.array(*rows)).alias("r"), "total")
             .select("r.value", "r.matches", "total")
             .withColumn("pct", percent(F.col("matches"), F.col("total"))))
@@ -105,18 +103,15 @@ def breed_shares(df: DataFrame) -> DataFrame:
     b1, m1, b2, m2 = "breed1", "breed1_mixed", "breed2", "breed2_mixed"
     pure_value = (F.when(F.col(b1).isNotNull() & F.col(m1).isNull() & F.col(b2).isNull(), F.col(b1))
                   .when(F.col(b2).isNotNull() & F.col(m2).isNull() & F.col(b1).isNull(), F.col(b2)))
-    total = df.agg(F.count(F.lit(1)).alias("total"))
+    total = df.count()
     pure = (df.select(pure_value.alias("breed")).where(F.col("breed").isNotNull())
             .groupBy("breed").agg(F.count(F.lit(1)).alias("pure_rows")))
     values = (df.select(F.explode(F.array(F.col(b1), F.col(b2))).alias("breed"))
               .where(F.col("breed").isNotNull()).distinct())
-    # Both sides are one row per distinct breed value; the one-row total is
-    # attached with a broadcast join on a constant key.
-    out = values.join(pure, "breed", "left").withColumn("_k", F.lit(1))
-    total = total.withColumn("_k", F.lit(1))
-    out = out.join(F.broadcast(total), "_k").drop("_k")
+    # Both sides are one row per distinct breed value; the total is a scalar.
+    out = values.join(pure, "breed", "left")
     return out.select(
         "breed",
         F.coalesce(F.col("pure_rows"), F.lit(0)).cast("bigint").alias("pure_rows"),
-        F.col("total").cast("bigint").alias("total"),
+        F.lit(total).cast("bigint").alias("total"),
     ).withColumn("pct", percent(F.col("pure_rows"), F.col("total")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brindle import session
@@ -100,10 +100,10 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per class in class order, with their share of labelled rows."""
     rows = prepare_from(spark, data_dir).rows
     per = rows.groupBy("label", LABEL).agg(F.count(F.lit(1)).alias("rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("_t"))
-    per = per.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
+    # One row per class: the total over classes is a window over k rows.
+    total = F.sum("rows").over(Window.partitionBy())
     return per.select(F.col("label").cast("int"), LABEL, F.col("rows").cast("bigint"),
-                      (F.col("rows") / F.col("_t")).alias("share"))
+                      (F.col("rows") / total).alias("share"))
 
 
 def exact_split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,12 +255,10 @@ def classify(prep: Prepared, cfg: neural.TrainConfig, work_root_name: str, spark
     sinks.write_table(before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after"))),
                       session.new_output_path(spark, f"{work_root_name}_sample_report"))
     metrics = holdout_metrics(scored(test, net))
-    counts = sided.agg(F.count_if(F.col("side") == "train").cast("bigint").alias("train_rows"),
-                       F.count_if(F.col("side") == "test").cast("bigint").alias("test_rows"))
-    out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(metrics.withColumn("_one", F.lit(1))), "_one")
-    return out.select("train_rows", "test_rows", F.lit(k).cast("int").alias("classes"),
-                      F.col("loss").alias("test_loss"), F.col("mse").alias("test_mse"),
-                      F.col("accuracy").alias("test_accuracy"))
+    train_rows = sided.where(F.col("side") == "train").count()
+    return metrics.select(F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
+                          F.lit(k).cast("int").alias("classes"), F.col("loss").alias("test_loss"),
+                          F.col("mse").alias("test_mse"), F.col("accuracy").alias("test_accuracy"))
 
 
 def age_band_classification(spark: SparkSession, data_dir: str, cfg: neural.TrainConfig | None = None) -> DataFrame:

@@ -22,11 +22,6 @@ from brindle.sources import sinks, tables
 PROFILE_BREEDS = ["Labrador Retriever", "Chihuahua"]
 
 
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row results side by side."""
-    return a.withColumn("_one", F.lit(1)).join(F.broadcast(b.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def profile_rows(rows: DataFrame, work_path: str, *, owner_col: str = "owner_id",
                  year_col: str = "birth_year") -> DataFrame:
     """The registry profile of any table with the registry's columns.
@@ -37,7 +32,7 @@ def profile_rows(rows: DataFrame, work_path: str, *, owner_col: str = "owner_id"
     (min, exact quartiles, max, mean, sample stddev) and the pure-breed
     counts, each share taken over all input rows.
     """
-    total = rows.agg(F.count(F.lit(1)).cast("bigint").alias("rows_total"))
+    total = rows.count()
     renamed = rel.rename_column(rows, year_col, "gj")
     enriched = agg.attach_group_count(renamed, owner_col, "dogs_per_owner")
     kept = sinks.write_table(enriched, work_path)
@@ -50,9 +45,10 @@ def profile_rows(rows: DataFrame, work_path: str, *, owner_col: str = "owner_id"
     # Row-weighted quartiles of n: rank the distinct sizes, each weighted by
     # its number of rows (at most sqrt(2 * rows) distinct sizes exist).
     sizes = kept.groupBy("dogs_per_owner").agg(F.count(F.lit(1)).alias("_rows"))
-    q = weighted_quantiles_small(sizes, "dogs_per_owner", "_rows", [0.25, 0.5, 0.75])
-    q = q.select(*[F.col(f"q{i}").cast("bigint").alias(name) for i, name in enumerate(("n_p25", "n_p50", "n_p75"))])
-    out = _one_row_join(_one_row_join(total, stats), q)
+    q = weighted_quantiles_small(sizes, "dogs_per_owner", "_rows", [0.25, 0.5, 0.75]).first()
+    out = stats.select(
+        F.lit(total).cast("bigint").alias("rows_total"), "*",
+        *[F.lit(q[f"q{i}"]).cast("bigint").alias(name) for i, name in enumerate(("n_p25", "n_p50", "n_p75"))])
     return out.select(
         "rows_total", "rows_owned", "n_min", "n_p25", "n_p50", "n_p75", "n_max", "n_mean", "n_stddev",
         F.col("_pure0").alias("labrador_rows"), agg.percent(F.col("_pure0"), F.col("rows_total")).alias("labrador_pct"),
@@ -74,8 +70,7 @@ def owner_counts_attached(spark: SparkSession, data_dir: str) -> DataFrame:
 def pure_breed_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pure Labrador / Chihuahua rows among rows with an owner, as a share of all rows."""
     df = tables.registry(spark, data_dir)
-    total = df.agg(F.count(F.lit(1)).alias("total"))
-    return agg.share_of_total(df.where(F.col("owner_id").isNotNull()), PROFILE_BREEDS, total)
+    return agg.share_of_total(df, PROFILE_BREEDS, F.col("owner_id").isNotNull())
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
