@@ -55,3 +55,19 @@ def test_csv_regression_matches_numpy(spark, sf0001):
     assert r["train_rows"] == len(tr) and r["test_rows"] == len(te)
     assert abs(r["train_rmse"] - rmse(tr)) < 1e-6 and abs(r["test_rmse"] - rmse(te)) < 1e-6
     assert rows.count() == len(parsed)
+
+
+def test_profile_from_csv_matches_sql_on_text_columns(spark, sf0001):
+    import duckdb
+
+    from brindle.plans import registry
+    from compare import assert_same
+
+    frames = []
+    for name, text in files_of(spark, sf0001, "registry_csv_lines").items():
+        df = pd.read_csv(io.StringIO(text), dtype=str, keep_default_na=False, na_values=[""], lineterminator="\n")
+        frames.append(df.apply(lambda c: c.str.rstrip("\r") if c.dtype == object else c))
+    text_rows = pd.concat(frames).replace({"": None})
+    con = duckdb.connect()
+    con.register("dog_registry", text_rows)
+    assert_same(ingest.registry_profile_from_csv(spark, sf0001), con, registry.REGISTRY_PROFILE_SQL, digits=8)
