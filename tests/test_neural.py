@@ -76,3 +76,15 @@ def test_training_learns_a_separable_problem(spark):
     assert hist[-1]["loss"] < hist[0]["loss"]
     acc = neural.score_table(df, net, ["a", "b", "c"]).agg(F.avg((F.col("predicted_class") == F.col("label")).cast("double"))).first()[0]
     assert acc > max(np.bincount(y)) / n + 0.2
+
+
+def test_rmsprop_step_equals_reference_update():
+    rng = np.random.default_rng(3)
+    net = neural.init_network(3, 5, seed=2)
+    x, y = rng.random((50, 3)) * 5, rng.integers(0, 5, 50)
+    g = neural.gradients(net, x, y)
+    model = neural.FlatModel([3, 10, 8, 5], net.flat(), np.zeros_like(net.flat()))
+    model.step(x, y, 0.01, 0.9, 1e-7)
+    for (w, b), (gw, gb), (w2, b2) in zip(net.layers, g, model.layers):
+        assert np.allclose(w - 0.01 * gw / (np.sqrt(0.1 * gw * gw) + 1e-7), w2, atol=1e-14)
+        assert np.allclose(b - 0.01 * gb / (np.sqrt(0.1 * gb * gb) + 1e-7), b2, atol=1e-14)
