@@ -61,3 +61,37 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str, stream: DataFrame
     target, cp = _paths(spark, "registry_stream_windows")
     feed.windowed_snapshot_counts(stream if stream is not None else registry_stream(spark, data_dir), target, cp)
     return spark.read.parquet(target)
+
+
+# ------------------------------------------------------------------ SQL
+# Reference SQL for DuckDB: the final state after the whole feed, computed
+# over the distinct entry ids (re-sent rows are exact copies).
+
+_DISTINCT_FEED = "(SELECT DISTINCT * FROM dog_registry)"
+
+STREAM_OWNER_COUNTS_SQL = f"""
+SELECT owner_id, count(*)::BIGINT AS rows, max(loaded_at) AS last_loaded_at
+FROM {_DISTINCT_FEED} GROUP BY owner_id
+"""
+
+STREAM_PURE_BREED_SHARES_SQL = f"""
+WITH c AS (
+  SELECT snapshot_date, count(*) AS rows,
+         count(*) FILTER (WHERE (breed1 = 'Labrador Retriever' AND breed1_mixed IS NULL AND breed2 IS NULL)
+                             OR (breed2 = 'Labrador Retriever' AND breed2_mixed IS NULL AND breed1 IS NULL)) AS lab,
+         count(*) FILTER (WHERE (breed1 = 'Chihuahua' AND breed1_mixed IS NULL AND breed2 IS NULL)
+                             OR (breed2 = 'Chihuahua' AND breed2_mixed IS NULL AND breed1 IS NULL)) AS chi
+  FROM {_DISTINCT_FEED} GROUP BY snapshot_date)
+SELECT snapshot_date, rows::BIGINT AS rows, lab::BIGINT AS labrador_rows, chi::BIGINT AS chihuahua_rows,
+       100.0::DOUBLE * lab / rows AS labrador_pct, 100.0::DOUBLE * chi / rows AS chihuahua_pct
+FROM c
+"""
+
+STREAM_LATE_ROWS_SQL = f"""
+WITH d AS (SELECT snapshot_date,
+                  epoch_us(loaded_at) - epoch_us(snapshot_date::TIMESTAMP) AS us FROM {_DISTINCT_FEED})
+SELECT snapshot_date, count(*) FILTER (WHERE us <= 30 * 86400000000)::BIGINT AS on_time_rows,
+       count(*) FILTER (WHERE us > 30 * 86400000000)::BIGINT AS late_rows,
+       max(floor(us / 86400000000))::INTEGER AS max_delay_days
+FROM d GROUP BY snapshot_date
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from brindle.plans import cereal, classifier, ingest, registry
+from brindle.plans import cereal, classifier, feed, ingest, registry
 from compare import assert_same, duck
 
 CASES = [
@@ -28,6 +28,10 @@ CASES = [
     (ingest.validated_registry, ingest.VALIDATED_REGISTRY_SQL),
     (ingest.validated_cereals, ingest.VALIDATED_CEREALS_SQL),
     (ingest.registry_current, ingest.REGISTRY_CURRENT_SQL),
+    (feed.incremental_ingest, ingest.DEDUPLICATED_REGISTRY_SQL),
+    (feed.stream_owner_counts, feed.STREAM_OWNER_COUNTS_SQL),
+    (feed.stream_pure_breed_shares, feed.STREAM_PURE_BREED_SHARES_SQL),
+    (feed.stream_late_rows, feed.STREAM_LATE_ROWS_SQL),
     (classifier.category_vocabulary, classifier.VOCABULARY_SQL),
     (classifier.label_codes, classifier.LABEL_CODES_SQL),
     (classifier.target_codes, classifier.TARGET_CODES_SQL),
