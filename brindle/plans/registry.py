@@ -296,3 +296,25 @@ JOIN (SELECT * FROM dog_registry WHERE snapshot_date = DATE '2019-03-07') b ON a
 """
 
 FIRST_ARRIVALS_SQL = "SELECT * FROM dog_registry ORDER BY loaded_at, entry_id LIMIT 20"
+
+
+def breed_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breed spellings that differ only in case, blanks, accents or Unicode form.
+
+    Rows are counted per exact spelling (either slot) by a partial
+    aggregation; the spelling key is computed once per distinct spelling and
+    joined back.  Output per key with more than one spelling or not: key,
+    spellings, rows, the most frequent spelling and all spellings in order.
+    """
+    from brindle.functions.text import spelling_key
+
+    df = tables.registry(spark, data_dir)
+    per_spelling = (df.select(F.explode(F.array("breed1", "breed2")).alias("spelling"))
+                    .where(F.col("spelling").isNotNull())
+                    .groupBy("spelling").agg(F.count(F.lit(1)).alias("rows")))
+    keyed = per_spelling.withColumn("key", spelling_key(F.col("spelling")))
+    return keyed.groupBy("key").agg(
+        F.count(F.lit(1)).cast("int").alias("spellings"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.max_by("spelling", F.struct(F.col("rows"), F.col("spelling"))).alias("most_common"),
+        F.array_sort(F.collect_list("spelling")).alias("variants"))

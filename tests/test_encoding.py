@@ -20,3 +20,14 @@ def test_encode_decode_round_trip_and_unseen(spark):
     assert codes == {1: 1, 2: 2, 3: None}
     back = encoding.decode(coded.select("id", "c_code"), vocab, [("c_code", "c", "c")], vocab_size=3)
     assert {r["id"]: r["c"] for r in back.collect()} == {1: "y", 2: None, 3: None}
+
+
+def test_spelling_key_groups_variants(spark):
+    from brindle.functions.text import spelling_key
+    from pyspark.sql import functions as F
+    # made-up spellings for the test, with an NFD accent and odd blanks
+    vals = ["Epagneul Breton", "épagneul  breton ", "Épagneul Breton", "Chihuahua", " chihuahua", "Boxer"]
+    df = spark.createDataFrame([(v,) for v in vals], "s string")
+    keys = {r["s"]: r["k"] for r in df.select("s", spelling_key(F.col("s")).alias("k")).collect()}
+    assert keys["Epagneul Breton"] == keys["épagneul  breton "] == keys["Épagneul Breton"] == "epagneul breton"
+    assert keys["Chihuahua"] == keys[" chihuahua"] != keys["Boxer"]
