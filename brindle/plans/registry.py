@@ -8,7 +8,7 @@ uses the skew-safe operators of :mod:`brindle.operators.aggregates`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brindle import session
@@ -318,3 +318,91 @@ def breed_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"),
         F.max_by("spelling", F.struct(F.col("rows"), F.col("spelling"))).alias("most_common"),
         F.array_sort(F.collect_list("spelling")).alias("variants"))
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dog and snapshot after its first: did owner, district or age band change?
+
+    Copies are removed first, so each dog's window holds at most one row per
+    snapshot (the registry has one row per dog and snapshot), which bounds
+    every window partition by the number of snapshots.  Changes compare with
+    NULL-safe equality.
+    """
+    df = tables.registry(spark, data_dir).select("dog_id", "snapshot_date", "owner_id", "district",
+                                                  "owner_age_band").distinct()
+    w = Window.partitionBy("dog_id").orderBy("snapshot_date")
+    lagged = df.select("*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in
+                              ("snapshot_date", "owner_id", "district", "owner_age_band")])
+    out = lagged.where(F.col("_prev_snapshot_date").isNotNull()).select(
+        "dog_id", "snapshot_date", F.col("_prev_snapshot_date").alias("previous_snapshot"),
+        (~F.col("owner_id").eqNullSafe(F.col("_prev_owner_id"))).alias("owner_changed"),
+        (~F.col("district").eqNullSafe(F.col("_prev_district"))).alias("district_changed"),
+        (~F.col("owner_age_band").eqNullSafe(F.col("_prev_owner_age_band"))).alias("age_band_changed"))
+    return out
+
+
+LATE_AFTER_DAYS = 30
+
+
+def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-snapshot profile over all rows and over rows that arrived on time.
+
+    A row is late when it arrived more than 30 days after its snapshot date
+    (00:00 UTC).  One aggregation over the rows plus one over (snapshot,
+    owner) groups gives both variants side by side.
+    """
+    df = tables.registry(spark, data_dir)
+    delay = F.unix_micros("loaded_at") - F.unix_date("snapshot_date").cast("bigint") * F.lit(86_400_000_000)
+    df = df.withColumn("_on_time", delay <= F.lit(LATE_AFTER_DAYS * 86_400_000_000))
+    owned = F.col("owner_id").isNotNull()
+    per = df.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows_all"),
+        F.count_if("_on_time").cast("bigint").alias("rows_on_time"),
+        *[F.count_if(owned & sole_value(v)).alias(f"_a{i}") for i, v in enumerate(PROFILE_BREEDS)],
+        *[F.count_if(owned & F.col("_on_time") & sole_value(v)).alias(f"_o{i}") for i, v in enumerate(PROFILE_BREEDS)])
+    groups = (df.where(owned).groupBy("snapshot_date", "owner_id")
+              .agg(F.count(F.lit(1)).alias("c"), F.count_if("_on_time").alias("co"))
+              .groupBy("snapshot_date")
+              .agg(F.try_divide(F.sum(F.col("c") * F.col("c")).cast("double"), F.sum("c").cast("double")).alias("n_mean_all"),
+                   F.try_divide(F.sum(F.col("co") * F.col("co")).cast("double"), F.sum("co").cast("double")).alias("n_mean_on_time")))
+    out = per.join(groups, "snapshot_date", "left")
+    return out.select(
+        "snapshot_date", "rows_all", "rows_on_time", (F.col("rows_all") - F.col("rows_on_time")).alias("late_rows"),
+        "n_mean_all", "n_mean_on_time",
+        agg.percent(F.col("_a0"), F.col("rows_all")).alias("labrador_pct_all"),
+        agg.percent(F.col("_o0"), F.col("rows_on_time")).alias("labrador_pct_on_time"),
+        agg.percent(F.col("_a1"), F.col("rows_all")).alias("chihuahua_pct_all"),
+        agg.percent(F.col("_o1"), F.col("rows_on_time")).alias("chihuahua_pct_on_time"))
+
+
+SNAPSHOT_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT dog_id, snapshot_date, owner_id, district, owner_age_band FROM dog_registry),
+l AS (SELECT *, lag(snapshot_date) OVER w AS p_date, lag(owner_id) OVER w AS p_owner, lag(district) OVER w AS p_district,
+             lag(owner_age_band) OVER w AS p_band
+      FROM d WINDOW w AS (PARTITION BY dog_id ORDER BY snapshot_date))
+SELECT dog_id, snapshot_date, p_date AS previous_snapshot, owner_id IS DISTINCT FROM p_owner AS owner_changed,
+       district IS DISTINCT FROM p_district AS district_changed, owner_age_band IS DISTINCT FROM p_band AS age_band_changed
+FROM l WHERE p_date IS NOT NULL
+"""
+
+LATE_ROW_IMPACT_SQL = f"""
+WITH r AS (SELECT *, epoch_us(loaded_at) - epoch_us(snapshot_date::TIMESTAMP) <= 30 * 86400000000 AS on_time
+           FROM dog_registry),
+s AS (SELECT snapshot_date, count(*) AS rows_all, count(*) FILTER (WHERE on_time) AS rows_on_time,
+             count(*) FILTER (WHERE owner_id IS NOT NULL AND {PURE_LABRADOR_SQL}) AS la,
+             count(*) FILTER (WHERE owner_id IS NOT NULL AND on_time AND {PURE_LABRADOR_SQL}) AS lo,
+             count(*) FILTER (WHERE owner_id IS NOT NULL AND {PURE_CHIHUAHUA_SQL}) AS ca,
+             count(*) FILTER (WHERE owner_id IS NOT NULL AND on_time AND {PURE_CHIHUAHUA_SQL}) AS co
+      FROM r GROUP BY snapshot_date),
+g AS (SELECT snapshot_date, owner_id, count(*) AS c, count(*) FILTER (WHERE on_time) AS ct
+      FROM r WHERE owner_id IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT snapshot_date, sum(c * c)::DOUBLE / NULLIF(sum(c), 0) AS n_mean_all,
+             sum(ct * ct)::DOUBLE / NULLIF(sum(ct), 0) AS n_mean_on_time FROM g GROUP BY 1)
+SELECT s.snapshot_date, s.rows_all::BIGINT AS rows_all, s.rows_on_time::BIGINT AS rows_on_time,
+       (s.rows_all - s.rows_on_time)::BIGINT AS late_rows, m.n_mean_all, m.n_mean_on_time,
+       100.0::DOUBLE * la / NULLIF(rows_all, 0) AS labrador_pct_all,
+       100.0::DOUBLE * lo / NULLIF(rows_on_time, 0) AS labrador_pct_on_time,
+       100.0::DOUBLE * ca / NULLIF(rows_all, 0) AS chihuahua_pct_all,
+       100.0::DOUBLE * co / NULLIF(rows_on_time, 0) AS chihuahua_pct_on_time
+FROM s LEFT JOIN m ON s.snapshot_date = m.snapshot_date
+"""

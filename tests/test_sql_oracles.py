@@ -22,6 +22,8 @@ CASES = [
     (registry.labelled_rows, registry.LABELLED_ROWS_SQL),
     (registry.first_and_last_snapshot_pairs, registry.SNAPSHOT_PAIRS_SQL),
     (registry.first_arrivals, registry.FIRST_ARRIVALS_SQL),
+    (registry.snapshot_changes, registry.SNAPSHOT_CHANGES_SQL),
+    (registry.late_row_impact, registry.LATE_ROW_IMPACT_SQL),
     (ingest.materialized_registry, ingest.MATERIALIZED_REGISTRY_SQL),
     (ingest.deduplicated_registry, ingest.DEDUPLICATED_REGISTRY_SQL),
     (ingest.registry_export_by_snapshot, ingest.EXPORT_BY_SNAPSHOT_SQL),
