@@ -34,6 +34,14 @@ class Prepared:
     vocab_size: int
 
 
+def build_vocabulary(registry: DataFrame, vocab_path: str) -> tuple[DataFrame, int]:
+    """Vocabularies of the inputs and the label over the labelled rows,
+    written as a table; returns it with its row count."""
+    labelled = rel.drop_missing(registry, LABEL)
+    vocab = sinks.write_table(encoding.vocabulary(labelled, INPUTS + [LABEL]), vocab_path)
+    return vocab, vocab.count()
+
+
 def prepare(registry: DataFrame, vocab_path: str) -> Prepared:
     """Drop unlabelled rows, build and write the vocabularies, add codes and label.
 
@@ -41,8 +49,7 @@ def prepare(registry: DataFrame, vocab_path: str) -> Prepared:
     the split and training read them several times.
     """
     labelled = rel.drop_missing(registry, LABEL)
-    vocab = sinks.write_table(encoding.vocabulary(labelled, INPUTS + [LABEL]), vocab_path)
-    size = vocab.count()
+    vocab, size = build_vocabulary(registry, vocab_path)
     coded = encoding.encode(labelled, vocab, INPUTS, vocab_size=size)
     coded = encoding.encode(coded, vocab, [LABEL], suffix="_label", vocab_size=size)
     coded = coded.withColumnRenamed(f"{LABEL}_label", "label")
@@ -156,11 +163,11 @@ def per_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities and band for every registry row (codes from labelled rows)."""
     registry = tables.registry(spark, data_dir)
-    prep = prepare(registry, session.new_output_path(spark, "age_band_vocabulary"))
+    vocab, size = build_vocabulary(registry, session.new_output_path(spark, "age_band_vocabulary"))
     net = neural.load_network(weights_table(spark, data_dir))
-    coded = encoding.encode(registry, prep.vocab, INPUTS, vocab_size=prep.vocab_size)
+    coded = encoding.encode(registry, vocab, INPUTS, vocab_size=size)
     out = scored(coded, net)
-    out = encoding.decode(out, prep.vocab, [("predicted_class", LABEL, "predicted_band")], vocab_size=prep.vocab_size)
+    out = encoding.decode(out, vocab, [("predicted_class", LABEL, "predicted_band")], vocab_size=size)
     return out.select("entry_id", "p", F.col("predicted_class").cast("int"), "predicted_band")
 
 
