@@ -71,3 +71,35 @@ def test_profile_from_csv_matches_sql_on_text_columns(spark, sf0001):
     con = duckdb.connect()
     con.register("dog_registry", text_rows)
     assert_same(ingest.registry_profile_from_csv(spark, sf0001), con, registry.REGISTRY_PROFILE_SQL, digits=8)
+
+
+def test_quarantine_matches_python_csv_module(spark, sf0001):
+    import csv
+    import os
+    import re
+    import tempfile
+
+    from brindle.sources.csv_text import NA_TOKENS
+
+    lines = tables.read_table(spark, sf0001, "registry_csv_lines").toPandas()
+    int_cols = [1, 3, 8]
+    want = {}
+    for rec in lines.itertuples(index=False):
+        if rec.line_no == 1:
+            continue
+        fields = next(csv.reader([rec.line.rstrip("\r")]))
+        vals = [None if f in NA_TOKENS else f for f in fields]
+        if len(fields) != 11:
+            want[(rec.file_name, rec.line_no)] = (None, "field_count")
+            continue
+        bad = any(v is not None and not re.fullmatch(r"[+-]?[0-9]+", v) for v in [vals[0]] + [vals[i] for i in int_cols])
+        if bad:
+            want[(rec.file_name, rec.line_no)] = (None, "not_integer")
+        elif vals[0] is None:
+            want[(rec.file_name, rec.line_no)] = (None, "entry_missing")
+        else:
+            want[(rec.file_name, rec.line_no)] = (int(vals[0]), None)
+    out = ingest.ingest_registry_csv(tables.read_table(spark, sf0001, "registry_csv_lines"),
+                                     os.path.join(tempfile.mkdtemp(prefix="ingest-"), "t"))
+    got = {(r["file_name"], r["line_no"]): (r["entry_id"], r["reason"]) for r in out.collect()}
+    assert got == want
