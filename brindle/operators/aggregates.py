@@ -30,7 +30,7 @@ def group_count(df: DataFrame, key: str, out_col: str = "rows") -> DataFrame:
 def attach_group_count(df: DataFrame, key: str, out_col: str, *,
                        max_hot_keys: int = MAX_HOT_KEYS,
                        min_hot_rows: int = MIN_HOT_ROWS,
-                       salts: int = HOT_SALTS) -> DataFrame:
+                       salts: int = HOT_SALTS, n_rows: int | None = None) -> DataFrame:
     """Add to each row with a non-NULL ``key`` the number of rows sharing it.
 
     Rows with a NULL key are dropped (an inner join never matches NULL).
@@ -40,10 +40,12 @@ def attach_group_count(df: DataFrame, key: str, out_col: str, *,
     rows are then spread over ``salts`` shuffle partitions so that a key
     holding a third of all rows does not land in one task.  All other rows
     meet their count in an ordinary shuffle (or AQE broadcast) join.
+    ``n_rows``, the number of rows with a non-NULL key, is counted when not given.
     """
     kept = df.where(F.col(key).isNotNull())
     counts = kept.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    n_rows = kept.select(key).count()
+    if n_rows is None:
+        n_rows = kept.select(key).count()
     threshold = max(int(min_hot_rows), int(math.ceil(n_rows / max(1, max_hot_keys))))
     hot = counts.where(F.col("_n") >= threshold).select(key, F.col("_n").alias("_hot_n"))
     # One struct join key (key, salt): the shuffle must hash both parts, so

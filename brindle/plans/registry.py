@@ -32,9 +32,10 @@ def profile_rows(rows: DataFrame, work_path: str, *, owner_col: str = "owner_id"
     (min, exact quartiles, max, mean, sample stddev) and the pure-breed
     counts, each share taken over all input rows.
     """
-    total = rows.count()
+    counts = rows.agg(F.count(F.lit(1)).alias("t"), F.count(owner_col).alias("o")).first()
+    total = counts["t"]
     renamed = rel.rename_column(rows, year_col, "gj")
-    enriched = agg.attach_group_count(renamed, owner_col, "dogs_per_owner")
+    enriched = agg.attach_group_count(renamed, owner_col, "dogs_per_owner", n_rows=counts["o"])
     kept = sinks.write_table(enriched, work_path)
     n = F.col("dogs_per_owner")
     stats = kept.agg(
