@@ -114,31 +114,40 @@ def all_breed_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.breed_shares(tables.registry(spark, data_dir))
 
 
-def profile_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry profile per yearly snapshot.
+def profile_by(df: DataFrame, group_col: str) -> DataFrame:
+    """The registry profile per value of ``group_col`` (NULL is a group).
 
-    The per-owner sizes are only needed as sums over owners (Σn² / Σn and
-    max n), so they come from a (snapshot, owner) group-by instead of a
+    The per-owner sizes are only needed as sums over owners (sum n^2 / sum n
+    and max n), so they come from a (group, owner) group-by instead of a
     join back to the rows.
     """
-    df = tables.registry(spark, data_dir)
-    per_snapshot = df.groupBy("snapshot_date").agg(
+    per_group = df.groupBy(group_col).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_total"),
         F.count("owner_id").cast("bigint").alias("rows_owned"),
         *[F.count_if(F.col("owner_id").isNotNull() & sole_value(v)).alias(f"_pure{i}")
           for i, v in enumerate(PROFILE_BREEDS)])
-    sizes = (df.where(F.col("owner_id").isNotNull()).groupBy("snapshot_date", "owner_id")
+    sizes = (df.where(F.col("owner_id").isNotNull()).groupBy(group_col, "owner_id")
              .agg(F.count(F.lit(1)).alias("c"))
-             .groupBy("snapshot_date")
+             .groupBy(group_col)
              .agg(F.try_divide(F.sum(F.col("c") * F.col("c")).cast("double"), F.sum("c").cast("double")).alias("n_mean"),
                   F.max("c").cast("bigint").alias("n_max")))
-    out = per_snapshot.join(sizes, "snapshot_date", "left")
+    out = per_group.join(sizes, per_group[group_col].eqNullSafe(sizes[group_col]), "left").drop(sizes[group_col])
     return out.select(
-        "snapshot_date", "rows_total", "rows_owned", "n_mean", "n_max",
+        group_col, "rows_total", "rows_owned", "n_mean", "n_max",
         agg.percent(F.col("_pure0"), F.col("rows_total")).alias("labrador_pct"),
         agg.percent(F.col("_pure1"), F.col("rows_total")).alias("chihuahua_pct"))
 
 
+def profile_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry profile per yearly snapshot."""
+    return profile_by(tables.registry(spark, data_dir), "snapshot_date")
+
+
+def profile_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry profile per city district, NULL district as its own group."""
+    return profile_by(tables.registry(spark, data_dir), "district")
+
+
 def selected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """owner_id, breed1, breed2 and dog_sex of every row."""
     return rel.project_columns(tables.registry(spark, data_dir), ["owner_id", "breed1", "breed2", "dog_sex"])
@@ -272,6 +281,9 @@ SELECT s.snapshot_date, s.rows_total::BIGINT AS rows_total, s.rows_owned::BIGINT
 FROM s LEFT JOIN m ON s.snapshot_date = m.snapshot_date
 """
 
+PROFILE_BY_DISTRICT_SQL = PROFILE_BY_SNAPSHOT_SQL.replace("snapshot_date", "district").replace(
+    "ON s.district = m.district", "ON s.district IS NOT DISTINCT FROM m.district")
+
 SELECTED_COLUMNS_SQL = "SELECT owner_id, breed1, breed2, dog_sex FROM dog_registry"
 
 RENAMED_BIRTH_YEAR_SQL = """

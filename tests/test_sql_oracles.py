@@ -15,6 +15,7 @@ CASES = [
     (registry.owner_size_histogram, registry.OWNER_SIZE_HISTOGRAM_SQL),
     (registry.all_breed_shares, registry.ALL_BREED_SHARES_SQL),
     (registry.profile_by_snapshot, registry.PROFILE_BY_SNAPSHOT_SQL),
+    (registry.profile_by_district, registry.PROFILE_BY_DISTRICT_SQL),
     (registry.selected_columns, registry.SELECTED_COLUMNS_SQL),
     (registry.renamed_birth_year, registry.RENAMED_BIRTH_YEAR_SQL),
     (registry.labrador_or_district_filter, registry.LABRADOR_OR_DISTRICT_SQL),
