@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _key(text: str | None) -> str | None:
+def text_key(text: str | None) -> str | None:
+    """The spelling key of one text (NFKD, accents dropped, case-folded, blanks collapsed)."""
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text)
@@ -18,7 +19,7 @@ def _key(text: str | None) -> str | None:
 
 
 def _keys(values: pd.Series) -> pd.Series:
-    return values.map(_key)
+    return values.map(text_key)
 
 
 def spelling_key(col: Column) -> Column:

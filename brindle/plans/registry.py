@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from brindle import session
 from brindle.functions.predicates import sole_value
+from brindle.functions.text import spelling_key, text_key
 from brindle.operators import aggregates as agg
 from brindle.operators import relational as rel
+from brindle.operators.encoding import BROADCAST_MAX_CODES
 from brindle.operators.quantiles import weighted_quantiles_small
 from brindle.sources import sinks, tables
 
@@ -319,8 +321,6 @@ def breed_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     joined back.  Output per key with more than one spelling or not: key,
     spellings, rows, the most frequent spelling and all spellings in order.
     """
-    from brindle.functions.text import spelling_key
-
     df = tables.registry(spark, data_dir)
     per_spelling = (df.select(F.explode(F.array("breed1", "breed2")).alias("spelling"))
                     .where(F.col("spelling").isNotNull())
@@ -419,3 +419,40 @@ SELECT s.snapshot_date, s.rows_all::BIGINT AS rows_all, s.rows_on_time::BIGINT A
        100.0::DOUBLE * co / NULLIF(rows_on_time, 0) AS chihuahua_pct_on_time
 FROM s LEFT JOIN m ON s.snapshot_date = m.snapshot_date
 """
+
+
+def pure_breed_shares_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pure-breed shares with breeds compared exactly and by spelling key.
+
+    The spelling key ignores case, blanks, accents and Unicode form.  Keys
+    are computed once per distinct spelling and joined back (broadcast when
+    the counted number of spellings allows).  Same denominator as the
+    profile: all rows; numerators count rows with an owner.
+    """
+    df = tables.registry(spark, data_dir)
+    spellings = (df.select(F.explode(F.array("breed1", "breed2")).alias("spelling"))
+                 .where(F.col("spelling").isNotNull()).distinct())
+    keys = sinks.write_table(spellings.withColumn("key", spelling_key(F.col("spelling"))),
+                             session.new_output_path(spark, "breed_spelling_keys"))
+    n_keys = keys.count()
+    small = n_keys <= BROADCAST_MAX_CODES
+    k1 = keys.select(F.col("spelling").alias("_s1"), F.col("key").alias("_k1"))
+    k2 = keys.select(F.col("spelling").alias("_s2"), F.col("key").alias("_k2"))
+    rows = (df.join(F.broadcast(k1) if small else k1, F.col("breed1") == F.col("_s1"), "left")
+            .join(F.broadcast(k2) if small else k2, F.col("breed2") == F.col("_s2"), "left"))
+    owned = F.col("owner_id").isNotNull()
+
+    def by_key(value_key: str):
+        first = (F.col("_k1") == F.lit(value_key)) & F.col("breed1_mixed").isNull() & F.col("breed2").isNull()
+        second = (F.col("_k2") == F.lit(value_key)) & F.col("breed2_mixed").isNull() & F.col("breed1").isNull()
+        return F.coalesce(first, F.lit(False)) | F.coalesce(second, F.lit(False))
+
+    counts = rows.agg(F.count(F.lit(1)).cast("bigint").alias("total"),
+                      *[F.count_if(owned & sole_value(v)).cast("bigint").alias(f"_e{i}") for i, v in enumerate(PROFILE_BREEDS)],
+                      *[F.count_if(owned & by_key(text_key(v))).cast("bigint").alias(f"_k{i}") for i, v in enumerate(PROFILE_BREEDS)])
+    entries = [F.struct(F.lit(v).alias("value"), F.col(f"_e{i}").alias("exact_rows"), F.col(f"_k{i}").alias("key_rows"))
+               for i, v in enumerate(PROFILE_BREEDS)]
+    out = counts.select(F.explode(F.array(*entries)).alias("e"), "total").select("e.*", "total")
+    return out.select("value", "exact_rows", "key_rows", "total",
+                      agg.percent(F.col("exact_rows"), F.col("total")).alias("exact_pct"),
+                      agg.percent(F.col("key_rows"), F.col("total")).alias("key_pct"))
