@@ -45,13 +45,20 @@ def exact_quantiles(values: DataFrame, group_col: str, value_col: str, probs: li
     w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
     vc = v.groupBy(group_col, value_col).agg(F.sum(w).alias("_c")).persist()
     try:
-        if buckets is None:
-            widest = vc.groupBy(group_col).count().agg(F.max("count")).first()[0] or 0
-            buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(widest / VALUES_PER_BUCKET)))
-        fractions = [(i + 1) / buckets for i in range(buckets - 1)]
-        meta = vc.groupBy(group_col).agg(
-            F.percentile_approx(F.col(value_col), fractions, 10 * buckets).alias("_cuts"),
-            F.sum("_c").alias("_n")).collect()
+        def sketch(b: int):
+            fractions = [(i + 1) / b for i in range(b - 1)]
+            return vc.groupBy(group_col).agg(
+                F.percentile_approx(F.col(value_col), fractions, 10 * b).alias("_cuts"),
+                F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_d")).collect()
+
+        meta = sketch(buckets or MIN_BUCKETS)
+        if buckets is None and meta:
+            # Redo the sketch with more ranges only when a group has more
+            # distinct values than MIN_BUCKETS ranges of VALUES_PER_BUCKET.
+            widest = max(r["_d"] for r in meta)
+            needed = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(widest / VALUES_PER_BUCKET)))
+            if needed > MIN_BUCKETS:
+                meta = sketch(needed)
         if not meta:
             return spark.createDataFrame([], T.StructType([
                 T.StructField(group_col, group_type), T.StructField("p", T.DoubleType()),
