@@ -216,8 +216,10 @@ def confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 def train_on(prep: Prepared, sided: DataFrame, cfg: neural.TrainConfig, work_path: str):
+    """Fit the network on the train side; returns (network, history, rounds)."""
     train_rows = sided.where(F.col("side") == "train").select("entry_id", *CODES, "label")
-    return neural.train(train_rows, CODES, "label", class_count(prep), "entry_id", cfg, work_path)
+    model = neural.NetworkClassifier(CODES, "label", class_count(prep), "entry_id", cfg, work_path).fit(train_rows)
+    return model.network, model.history, model.rounds
 
 
 def fit_classifier(spark: SparkSession, data_dir: str, cfg: neural.TrainConfig | None = None) -> DataFrame:

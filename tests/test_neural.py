@@ -88,3 +88,13 @@ def test_rmsprop_step_equals_reference_update():
     for (w, b), (gw, gb), (w2, b2) in zip(net.layers, g, model.layers):
         assert np.allclose(w - 0.01 * gw / (np.sqrt(0.1 * gw * gw) + 1e-7), w2, atol=1e-14)
         assert np.allclose(b - 0.01 * gb / (np.sqrt(0.1 * gb * gb) + 1e-7), b2, atol=1e-14)
+
+
+def test_estimator_interface(spark):
+    rows = [(i, i % 3, (i // 3) % 2, 0, i % 3) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, a int, b int, c int, label int")
+    cfg = neural.TrainConfig(epochs=30, batch_size=64, learning_rate=0.01, rows_per_shard=10_000)
+    model = neural.NetworkClassifier(["a", "b", "c"], "label", 3, "k", cfg).fit(df)
+    out = model.transform(df)
+    assert {"z", "p", "predicted_class"} <= set(out.columns) and len(model.history) == 30
+    assert model.weights(spark).count() == 4 * 10 + 11 * 8 + 9 * 3
