@@ -53,7 +53,7 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 def stable_output_path(spark: SparkSession, name: str, *parts: str) -> str:
     """A path below the work root that repeats for the same name and parts.
 
-    Used by jobs whose contract is about re-running into the same table
+    Used by jobs whose purpose is re-running into the same table
     (partition overwrite, upsert).
     """
     tag = uuid.uuid5(uuid.NAMESPACE_URL, "/".join(parts)).hex[:12] if parts else "default"

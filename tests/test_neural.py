@@ -78,7 +78,7 @@ def test_training_learns_a_separable_problem(spark):
     assert acc > max(np.bincount(y)) / n + 0.2
 
 
-def test_rmsprop_step_equals_reference_update():
+def test_rmsprop_step_equals_textbook_update():
     rng = np.random.default_rng(3)
     net = neural.init_network(3, 5, seed=2)
     x, y = rng.random((50, 3)) * 5, rng.integers(0, 5, 50)
