@@ -156,7 +156,7 @@ def per_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     net = neural.load_network(weights_table(spark, data_dir))
     out = scored(prep.rows, net)
     return out.select("entry_id", F.col("label").cast("int"),
-                      arrays.cross_entropy_logits(F.col("z"), F.col("label")).alias("loss_logits"),
+                      arrays.cross_entropy_logits(F.col("z"), F.col("label"), net.classes).alias("loss_logits"),
                       arrays.cross_entropy_probs(F.col("p"), F.col("label")).alias("loss_probs"))
 
 
@@ -171,12 +171,13 @@ def predict_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("entry_id", "p", F.col("predicted_class").cast("int"), "predicted_band")
 
 
-def holdout_metrics(test_scored: DataFrame) -> DataFrame:
-    """rows, mean loss -log(max(p_y, 1e-7)), class MSE and accuracy in one pass."""
+def holdout_metrics(test_scored: DataFrame, k: int | None = None) -> DataFrame:
+    """rows, mean loss -log(max(p_y, 1e-7)), class MSE and accuracy in one pass
+    (``k``, the class count, unrolls the per-row expressions)."""
     return test_scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.avg(arrays.cross_entropy_probs(F.col("p"), F.col("label"))).alias("loss"),
-        F.avg(arrays.class_mse(F.col("p"), F.col("label"))).alias("mse"),
+        F.avg(arrays.class_mse(F.col("p"), F.col("label"), k)).alias("mse"),
         F.avg((F.col("predicted_class") == F.col("label")).cast("double")).alias("accuracy"))
 
 
@@ -184,27 +185,29 @@ def _test_scored(spark: SparkSession, data_dir: str, net: neural.Network | None
     prep = prepare_from(spark, data_dir)
     net = net or neural.load_network(weights_table(spark, data_dir))
     test = with_side(prep).where(F.col("side") == "test")
-    return prep, scored(test, net)
+    return net, scored(test, net)
 
 
 def fixed_weight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_metrics(_test_scored(spark, data_dir)[1])
+    net, ts = _test_scored(spark, data_dir)
+    return holdout_metrics(ts, net.classes)
 
 
-def report_rows(test_scored: DataFrame) -> DataFrame:
+def report_rows(test_scored: DataFrame, k: int | None = None) -> DataFrame:
     """Per row: decoded inputs and codes, p, p's softmax (probabilities
     treated again as logits, as the printed report does), predicted and
     actual class, loss and that report's loss."""
     return test_scored.select(
         "entry_id", "breed1", F.col("breed1_code").cast("int"), "dog_sex", F.col("dog_sex_code").cast("int"),
-        "breed2", F.col("breed2_code").cast("int"), "p", arrays.softmax(F.col("p")).alias("p_softmax"),
+        "breed2", F.col("breed2_code").cast("int"), "p", arrays.softmax(F.col("p"), k).alias("p_softmax"),
         F.col("predicted_class").cast("int"), F.col("label").cast("int").alias("actual_class"),
         arrays.cross_entropy_probs(F.col("p"), F.col("label")).alias("loss"),
-        arrays.cross_entropy_logits(F.col("p"), F.col("label")).alias("loss_reference"))
+        arrays.cross_entropy_logits(F.col("p"), F.col("label"), k).alias("loss_reference"))
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_rows(_test_scored(spark, data_dir)[1])
+    net, ts = _test_scored(spark, data_dir)
+    return report_rows(ts, net.classes)
 
 
 def confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,12 +261,12 @@ def classify(prep: Prepared, cfg: neural.TrainConfig, work_root_name: str, spark
     test = sided.where(F.col("side") == "test")
     sample = splits.sample_one(test, "entry_id", "7")
     k = class_count(prep)
-    before = report_rows(scored(sample, neural.init_network(len(CODES), k, cfg.seed, cfg.hidden)))
+    before = report_rows(scored(sample, neural.init_network(len(CODES), k, cfg.seed, cfg.hidden)), k)
     net, _, _ = train_on(prep, sided, cfg, session.new_output_path(spark, f"{work_root_name}_train"))
-    after = report_rows(scored(sample, net))
+    after = report_rows(scored(sample, net), k)
     sinks.write_table(before.withColumn("stage", F.lit("before")).unionByName(after.withColumn("stage", F.lit("after"))),
                       session.new_output_path(spark, f"{work_root_name}_sample_report"))
-    metrics = holdout_metrics(scored(test, net))
+    metrics = holdout_metrics(scored(test, net), k)
     train_rows = sided.where(F.col("side") == "train").count()
     return metrics.select(F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"),
                           F.lit(k).cast("int").alias("classes"), F.col("loss").alias("test_loss"),
