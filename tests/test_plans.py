@@ -6,7 +6,10 @@ from brindle.operators import aggregates as agg
 from brindle.plans import cereal, classifier, ingest, registry
 from brindle.sources import tables
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "NestedLoopJoin")
+# Row-at-a-time Python and cross joins are never wanted; Arrow-batched
+# Python is allowed only where the network is scored.
+FORBIDDEN = ("BatchEvalPython", "CartesianProduct", "NestedLoopJoin")
+SCORING = {"predict_all_rows", "fixed_weight_metrics"}
 
 JOBS = [registry.registry_profile, registry.owner_counts_attached, registry.pure_breed_shares,
         registry.all_breed_shares, registry.profile_by_snapshot, registry.snapshot_changes,
@@ -24,6 +27,8 @@ def plan_of(df) -> str:
 def test_no_python_or_cross_join(spark, sf0001, job):
     plan = plan_of(job(spark, sf0001))
     assert not [w for w in FORBIDDEN if w in plan]
+    if job.__name__ not in SCORING:
+        assert "ArrowEvalPython" not in plan and "MapInArrow" not in plan
 
 
 def test_projection_and_filter_reach_the_scan(spark, sf0001):
