@@ -98,3 +98,20 @@ def test_estimator_interface(spark):
     out = model.transform(df)
     assert {"z", "p", "predicted_class"} <= set(out.columns) and len(model.history) == 30
     assert model.weights(spark).count() == 4 * 10 + 11 * 8 + 9 * 3
+
+
+def test_unrolled_array_math_equals_general_form(spark):
+    df = spark.createDataFrame([([1.0, 3.0, 3.0], 1), ([1000.0, -1000.0, 999.0], 2), ([0.5, 0.25, 0.25], 0),
+                                (None, 0)], "z array<double>, y int")
+    cols = []
+    for k in (None, 3):
+        tag = "u" if k else "g"
+        cols += [arrays.softmax(F.col("z"), k).alias(f"s_{tag}"),
+                 arrays.cross_entropy_logits(F.col("z"), F.col("y"), k).alias(f"l_{tag}"),
+                 arrays.class_mse(F.col("z"), F.col("y"), k).alias(f"m_{tag}")]
+    for r in df.select(*cols).collect():
+        if r["s_g"] is None:
+            assert r["s_u"] is None and r["l_u"] is None
+            continue
+        assert np.allclose(r["s_g"], r["s_u"], atol=1e-15)
+        assert abs(r["l_g"] - r["l_u"]) < 1e-12 and abs(r["m_g"] - r["m_u"]) < 1e-12
