@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.llm import mixing, near_dedup, pieces, quality, shards
+from brindle.llm import language, licenses, mixing, near_dedup, pieces, quality, secrets, shards
 from brindle.llm.text import word_count
 from brindle.sources.tables import read_table
 
@@ -60,3 +60,38 @@ def documents_as_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     back = pieces.piece_text(F.col("piece_ids"), model)
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
                           (back == F.coalesce("text", F.lit(""))).alias("decodes"))
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets per document: counts of the known forms and all spans."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.with_secrets(documents, "text")
+    names = F.array(*map(F.lit, secrets.KINDS))
+    known = F.filter("secrets", lambda s: s["kind"] < 3)
+
+    def count(kind: int):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def documents_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_languages(documents.where(~held_out), "doc_id", "text", "lang")
+    found = documents.select("doc_id", held_out.alias("held_out"), language.predicted_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    documents = read_table(spark, data_dir, "documents")
+    model = licenses.fit_licenses(documents, "doc_id", "text")
+    found = documents.select("doc_id", licenses.license_notices(F.col("text"), model).alias("notices"))
+    return found.select("doc_id", F.array_distinct("notices.family").alias("families"), "notices")
