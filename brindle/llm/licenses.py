@@ -98,7 +98,7 @@ def fit_licenses(df: DataFrame, key: str, text: str, *, max_texts: int = 400, se
     Notices are varied by leaving words out and setting them among ordinary
     ones.  Ordinary text comes from at most ``max_texts`` rows, picked by a hash
     of ``key``, without paragraphs that hold half of a notice."""
-    picked = df.select(key).orderBy(F.xxhash64(key), key).limit(max_texts)
+    picked = df.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(max_texts)
     texts = df.select(key, text).join(F.broadcast(picked), key).select(key, F.explode(F.split(text, "\n")).alias("p"))
     paragraphs = [tokens(row.p) for row in sorted(texts.where(F.length("p") < 2000).collect())]
     templates = [word_pairs(tokens(n)) for notices in NOTICES.values() for n in notices]

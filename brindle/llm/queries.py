@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.llm import language, licenses, mixing, near_dedup, pieces, quality, secrets, shards
+from brindle.llm import language, licenses, mixing, near_dedup, pieces, quality, repeats, secrets, shards
 from brindle.llm.text import word_count
 from brindle.sources.tables import read_table
 
@@ -95,3 +95,14 @@ def documents_with_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     model = licenses.fit_licenses(documents, "doc_id", "text")
     found = documents.select("doc_id", licenses.license_notices(F.col("text"), model).alias("notices"))
     return found.select("doc_id", F.array_distinct("notices.family").alias("families"), "notices")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing earlier passages of 100 bytes takes from every document."""
+    found = repeats.repeated_passages(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    digest = F.arrow_udf(repeats.digest_of_rest, "string")
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        digest("text", "spans").alias("kept_sha256"))
