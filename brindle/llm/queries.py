@@ -13,6 +13,7 @@ from brindle.sources.tables import read_table
 
 SHARDS = 8
 SOURCE_WEIGHTS = [5, 2, 1]
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_as_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     documents = read_table(spark, data_dir, "documents")
     encoded = documents.select("doc_id", "text", pieces.piece_ids(F.col("text"), model).alias("piece_ids"))
     back = pieces.piece_text(F.col("piece_ids"), model)
