@@ -21,7 +21,7 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
 def registry_rules() -> list[tuple[str, Column]]:
     """Failure conditions of the registry's basic rules, in check order."""
     year = F.col("birth_year")
-    year_ok = (year.rlike("^[0-9]{4}$")
+    year_ok = (year.rlike(r"^[0-9]{4}\z")
                & (year.try_cast("int") >= 1990)
                & (year.try_cast("int") <= F.year("snapshot_date")))
     return [

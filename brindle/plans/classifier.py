@@ -48,7 +48,7 @@ def prepare(registry: DataFrame, vocab_path: str) -> Prepared:
     The coded rows are written beside the vocabulary (``<vocab_path>_rows``):
     the split and training read them several times.
     """
-    labelled = rel.drop_missing(registry, LABEL)
+    labelled = rel.drop_missing(registry, LABEL).select("entry_id", *INPUTS, LABEL)
     vocab, size = build_vocabulary(registry, vocab_path)
     coded = encoding.encode(labelled, vocab, INPUTS, vocab_size=size)
     coded = encoding.encode(coded, vocab, [LABEL], suffix="_label", vocab_size=size)
@@ -74,7 +74,8 @@ def class_count(prep: Prepared) -> int:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted vocabularies of the three inputs and the label."""
-    return prepare_from(spark, data_dir).vocab.select("column_name", "value", F.col("code").cast("int"))
+    vocab, _ = build_vocabulary(tables.registry(spark, data_dir), session.new_output_path(spark, "age_band_vocabulary"))
+    return vocab.select("column_name", "value", F.col("code").cast("int"))
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +116,8 @@ def class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """entry_id and side of every labelled row."""
-    prep = prepare_from(spark, data_dir)
-    return splits.split_exact(prep.rows.select("entry_id"), "entry_id", 0.25, "42").select("entry_id", "side")
+    labelled = rel.drop_missing(tables.registry(spark, data_dir), LABEL)
+    return splits.split_exact(labelled.select("entry_id"), "entry_id", 0.25, "42").select("entry_id", "side")
 
 
 def sampled_test_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,7 @@ def predict_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab, size = build_vocabulary(registry, session.new_output_path(spark, "age_band_vocabulary"))
     net = neural.load_network(weights_table(spark, data_dir))
     coded = encoding.encode(registry, vocab, INPUTS, vocab_size=size)
-    out = scored(coded, net)
+    out = scored(coded.select("entry_id", *CODES), net)
     out = encoding.decode(out, vocab, [("predicted_class", LABEL, "predicted_band")], vocab_size=size)
     return out.select("entry_id", "p", F.col("predicted_class").cast("int"), "predicted_band")
 
@@ -245,7 +246,7 @@ def training_history(spark: SparkSession, data_dir: str, cfg: neural.TrainConfig
 def data_parallel_rounds(spark: SparkSession, data_dir: str, cfg: neural.TrainConfig | None = None) -> DataFrame:
     """Per averaging round: shards, rows, loss, accuracy and how far the
     shards' weights spread before averaging."""
-    cfg = cfg or neural.TrainConfig(rows_per_shard=5_000, epochs_per_round=25)
+    cfg = cfg or neural.TrainConfig(shards=8, epochs_per_round=25)
     prep = prepare_from(spark, data_dir)
     _, _, rounds = train_on(prep, with_side(prep), cfg, session.new_output_path(spark, "age_band_train"))
     return spark.createDataFrame(

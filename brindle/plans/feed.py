@@ -13,10 +13,17 @@ from brindle.sources import tables
 from brindle.streaming import registry_feed as feed
 
 
+FILES_PER_BATCH = 1000
+
+
 def registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dog_registry table of ``data_dir`` as a file stream."""
-    schema = tables.registry(spark, data_dir).schema
-    return feed.registry_source(spark, data_dir, schema, file_glob="dog_registry.parquet")
+    """The dog_registry table of ``data_dir``, a file or a folder of files, as a stream."""
+    registry = tables.registry(spark, data_dir)
+    path = tables.table_path(data_dir, "dog_registry")
+    first = registry.select(F.col("_metadata.file_name").alias("name")).first()
+    if first is not None and first["name"] == os.path.basename(path):
+        return feed.registry_source(spark, data_dir, registry.schema, file_glob=os.path.basename(path))
+    return feed.registry_source(spark, path, registry.schema, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -57,7 +64,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windowed_counts(spark: SparkSession, data_dir: str, stream: DataFrame | None = None) -> DataFrame:
-    """Windowed counts per snapshot with a watermark on the snapshot time."""
+    """Windowed counts per snapshot with a watermark on the arrival time."""
     target, cp = _paths(spark, "registry_stream_windows")
     feed.windowed_snapshot_counts(stream if stream is not None else registry_stream(spark, data_dir), target, cp)
     return spark.read.parquet(target)

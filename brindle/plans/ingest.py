@@ -105,10 +105,10 @@ def deduplicated_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_by_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write distinct rows partitioned by snapshot_date (re-runs replace
-    their partitions) and report rows, dogs and arrival span per partition."""
+    """Write distinct rows partitioned by snapshot_date (a re-run
+    replaces the whole table) and report rows, dogs and arrival span per partition."""
     distinct = quality.distinct_rows(df)
-    sinks.write_partitions(distinct, path, ["snapshot_date"])
+    sinks.write_table(distinct, path, partition_by=["snapshot_date"])
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

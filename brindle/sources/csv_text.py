@@ -32,8 +32,10 @@ def _clean(line: Column) -> Column:
 
 
 def field_count(line: Column) -> Column:
-    """Number of fields on a CSV line: commas outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    """Number of fields on a CSV line: commas outside quoted fields, plus one.
+
+    A doubled quote ends one quoted part and starts the next."""
+    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -50,11 +52,12 @@ def header_columns(lines: DataFrame) -> list[str]:
     if len(heads) > 1:
         raise ValueError(f"files have different headers: {heads[0]['h']!r} and {heads[1]['h']!r}")
     text = heads[0]["h"]
-    schema = ", ".join(f"`c{i}` string" for i in range(text.count(",") + 1))
     spark = lines.sparkSession
+    fields = spark.createDataFrame([(text,)], "h string").select(field_count(F.col("h"))).first()[0]
+    schema = ", ".join(f"`c{i}` string" for i in range(fields))
     row = spark.createDataFrame([(text,)], "h string").select(
         F.from_csv("h", schema, CSV_OPTIONS).alias("s")).first()["s"]
-    return [v.strip() for v in row]
+    return [(v or "").strip() for v in row]
 
 
 def parse_lines(lines: DataFrame, columns: list[str] | None = None, *,

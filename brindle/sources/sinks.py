@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return it read back."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -28,17 +28,3 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite), so a re-run
-    replaces its partitions instead of appending them twice."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path)

@@ -5,8 +5,8 @@ Every job reads a file stream of registry rows, drops re-sent rows (an
 the same ``loaded_at``) and keeps its progress in a checkpoint folder, so
 a stopped job restarts where it left off without losing or doubling rows.
 
-De-duplication state is bounded by an arrival-time watermark: an id is
-remembered for ``dedup_horizon`` after its arrival.  Running counts are
+By default every id is remembered, so rows may arrive in any order and at any
+age.  A ``horizon`` bounds that state, at the price of rows that arrive later.  Running counts are
 written in update mode through ``foreachBatch`` as a changelog: batch N's
 changed groups go to ``<path>/batch_id=N`` (rewritten if the batch is
 replayed), and the current state is the newest entry per group.
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from brindle.functions.predicates import sole_value
 
-DEDUP_HORIZON = "30 days"
 LATE_AFTER_DAYS = 30
 MICROS_PER_DAY = 86_400_000_000
 
@@ -39,11 +38,12 @@ def registry_source(spark: SparkSession, folder: str, schema: T.StructType, *, f
 
 
 def drop_resent(stream: DataFrame, key: str = "entry_id", arrival: str = "loaded_at",
-                horizon: str | None = DEDUP_HORIZON) -> DataFrame:
+                horizon: str | None = None) -> DataFrame:
     """Drop rows whose key was already seen.
 
-    With a ``horizon`` the state keeps each key for that long after its
-    arrival time; without one every key is kept (exact but unbounded state).
+    Every key is kept, in the session's state store (RocksDB keeps it on disk).
+    With a ``horizon`` a key is kept for that long after its arrival time, and
+    rows that arrive later than that behind the newest one are lost.
     """
     if horizon is None:
         return stream.dropDuplicates([key])
@@ -58,7 +58,7 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def ingest(stream: DataFrame, target: str, checkpoint: str, horizon: str | None = DEDUP_HORIZON) -> None:
+def ingest(stream: DataFrame, target: str, checkpoint: str, horizon: str | None = None) -> None:
     """Append each new entry id once to the Parquet table at ``target``.
 
     The file sink commits each micro-batch atomically in its metadata log,
@@ -127,19 +127,16 @@ def late_row_counts(stream: DataFrame, path: str, checkpoint: str, late_after_da
 
 def windowed_snapshot_counts(stream: DataFrame, target: str, checkpoint: str, *, delay: str = "30 days",
                              window: str = "7 days") -> None:
-    """Counts per snapshot in event-time windows of the snapshot date.
+    """Counts per snapshot in windows of the arrival time.
 
-    The watermark trails the newest snapshot seen by ``delay``; a window is
-    written once the watermark passes its end, and rows arriving for a
-    window already closed are dropped (that is the point of the watermark:
-    bounded state and final results, at the price of very late rows).
+    The watermark trails the newest arrival seen by ``delay``.  A window is
+    written once the watermark passes its end; rows that arrive for a window
+    already closed are dropped, so state stays bounded and results are final.
+    The newest windows are written when later arrivals close them.
     """
-    # One watermark, on the snapshot time, serves both stateful steps:
-    # copies share their snapshot, so de-duplicating on (entry_id, time)
-    # under that watermark drops them and lets the state expire.
-    ev = stream.withColumn("snapshot_ts", F.to_timestamp(F.col("snapshot_date"))).withWatermark("snapshot_ts", delay)
-    dedup = ev.dropDuplicates(["entry_id", "snapshot_ts"])
-    counts = (dedup.groupBy(F.window("snapshot_ts", window), "snapshot_date")
+    # Copies share their arrival time, so the same watermark lets their ids expire.
+    dedup = stream.withWatermark("loaded_at", delay).dropDuplicates(["entry_id", "loaded_at"])
+    counts = (dedup.groupBy(F.window("loaded_at", window), "snapshot_date")
               .agg(F.count(F.lit(1)).alias("rows")))
     out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                         "snapshot_date", F.col("rows").cast("bigint"))

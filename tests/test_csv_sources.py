@@ -90,3 +90,14 @@ def test_line_parse_matches_spark_csv_reader(spark, sf0001):
     a = sorted(rows_of(ours.toPandas()), key=repr)
     b = sorted(rows_of(theirs.toPandas()), key=repr)
     assert a == b
+
+
+def test_fields_of_a_very_long_quoted_value(spark):
+    long = '"' + 'a,""b"",' * 12_500 + '"'
+    df = spark.createDataFrame([(f"1,{long},2",), ('"",x',)], "line string")
+    assert [r[0] for r in df.select(csv_text.field_count(F.col("line"))).collect()] == [3, 2]
+
+
+def test_header_with_a_quoted_comma(spark):
+    lines = spark.createDataFrame([(1, 'id,"name, first",x')], "line_no int, line string")
+    assert csv_text.header_columns(lines) == ["id", "name, first", "x"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brindle.functions import arrays
 from brindle.operators import neural
+from brindle.plans import classifier
 
 
 def tiny_net():
@@ -69,10 +70,9 @@ def test_training_learns_a_separable_problem(spark):
     y = (x[:, 0] >= 1).astype(int) + (x[:, 0] == 2).astype(int)
     rows = [(i, int(a), int(b), int(c), int(t)) for i, ((a, b, c), t) in enumerate(zip(x, y))]
     df = spark.createDataFrame(rows, "k long, a int, b int, c int, label int")
-    cfg = neural.TrainConfig(epochs=60, batch_size=64, learning_rate=0.01, rows_per_shard=1000, epochs_per_round=20)
+    cfg = neural.TrainConfig(epochs=60, batch_size=64, learning_rate=0.01, shards=4, epochs_per_round=20)
     net, hist, rounds = neural.train(df, ["a", "b", "c"], "label", 3, "k", cfg)
-    slots = spark.sparkContext.defaultParallelism
-    assert len(hist) == 60 and rounds[-1]["shards"] == slots * -(-3 // slots)
+    assert len(hist) == 60 and rounds[-1]["shards"] == 4
     assert hist[-1]["loss"] < hist[0]["loss"]
     acc = neural.score_table(df, net, ["a", "b", "c"]).agg(F.avg((F.col("predicted_class") == F.col("label")).cast("double"))).first()[0]
     assert acc > max(np.bincount(y)) / n + 0.2
@@ -93,7 +93,7 @@ def test_rmsprop_step_equals_textbook_update():
 def test_estimator_interface(spark):
     rows = [(i, i % 3, (i // 3) % 2, 0, i % 3) for i in range(600)]
     df = spark.createDataFrame(rows, "k long, a int, b int, c int, label int")
-    cfg = neural.TrainConfig(epochs=30, batch_size=64, learning_rate=0.01, rows_per_shard=10_000)
+    cfg = neural.TrainConfig(epochs=30, batch_size=64, learning_rate=0.01, starts=2)
     model = neural.NetworkClassifier(["a", "b", "c"], "label", 3, "k", cfg).fit(df)
     out = model.transform(df)
     assert {"z", "p", "predicted_class"} <= set(out.columns) and len(model.history) == 30
@@ -115,3 +115,18 @@ def test_unrolled_array_math_equals_general_form(spark):
             continue
         assert np.allclose(r["s_g"], r["s_u"], atol=1e-15)
         assert abs(r["l_g"] - r["l_u"]) < 1e-12 and abs(r["m_g"] - r["m_u"]) < 1e-12
+
+
+def test_best_start_beats_guessing_the_commonest_band(spark, sf0001):
+    got = classifier.age_band_classification(spark, sf0001).first()
+    prep = classifier.prepare_from(spark, sf0001)
+    per = [r["count"] for r in classifier.with_side(prep).where("side = 'test'").groupBy("label").count().collect()]
+    assert got["test_rows"] == sum(per) and got["test_accuracy"] > max(per) / sum(per)
+
+
+def test_training_does_not_depend_on_partitions(spark):
+    rows = [(i, i % 3, (i // 3) % 2, 0, i % 3) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, a int, b int, c int, label int")
+    cfg = neural.TrainConfig(epochs=5, batch_size=64, starts=3, max_rows=300)
+    one, other = (neural.train_starts(x, ["a", "b", "c"], "label", 3, "k", cfg) for x in (df.coalesce(1), df.repartition(7)))
+    assert np.array_equal(one[0].flat(), other[0].flat()) and len(one[1]) == 5

@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 import tempfile
-
+from collections import Counter
 
 from brindle.operators import quality
+from brindle.plans import feed as feed_plans
 from brindle.plans import ingest
 from brindle.sources import tables
 from brindle.streaming import registry_feed as feed
@@ -110,19 +111,54 @@ def test_export_rerun_replaces_partitions(spark):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_export_rerun_drops_partitions_that_are_gone(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "t")
+    df = registry_rows(spark, [(1, D19, t(7), 10, 5, "Pudel"), (2, D20, t(6, 3, 2020), 11, 6, "Boxer")])
+    assert ingest.export_by_snapshot(df, path).count() == 2
+    report = ingest.export_by_snapshot(df.where("entry_id = 2"), path).collect()
+    assert [r["snapshot_date"] for r in report] == [D20]
+    assert [r["entry_id"] for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_older_rows_in_a_later_run_are_not_lost(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(root, "landing")
+    newer = registry_rows(spark, [(1, D20, t(7, 3, 2022), 10, 5, "Pudel"), (2, D20, t(8, 3, 2022), 11, 5, "Boxer")])
+    older = registry_rows(spark, [(3, D19, t(7), 12, 5, "Mops"), (4, D19, t(8), 13, 6, "Mops"), (1, D20, t(7, 3, 2022), 10, 5, "Pudel")])
+    for name, part in (("a", newer), ("b", older)):
+        part.write.parquet(os.path.join(landing, name))
+        stream = feed.registry_source(spark, landing + "/*", newer.schema)
+        feed.ingest(stream, os.path.join(root, "table"), os.path.join(root, "cp"))
+        feed.owner_counts(stream, os.path.join(root, "log"), os.path.join(root, "cp-counts"))
+    assert sorted(r["entry_id"] for r in spark.read.parquet(os.path.join(root, "table")).collect()) == [1, 2, 3, 4]
+    state = feed.current_state(spark, os.path.join(root, "log"), ["owner_id"], ["rows", "last_loaded_at"]).collect()
+    assert {r["owner_id"]: r["rows"] for r in state} == {5: 3, 6: 1}
+
+
+def test_streams_read_a_table_of_many_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="files-")
+    tables.registry(spark, sf0001).repartition(3).write.parquet(tables.table_path(folder, "dog_registry"))
+    for job in (feed_plans.incremental_ingest, feed_plans.stream_owner_counts, feed_plans.stream_pure_breed_shares,
+                feed_plans.stream_late_rows, feed_plans.stream_windowed_counts):
+        one, many = (Counter(map(tuple, job(spark, d).collect())) for d in (sf0001, folder))
+        assert one == many and one
+
+
 def test_watermark_drops_rows_after_their_window_closed(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(root, "landing")
     early = registry_rows(spark, [(1, D19, t(7), 10, 5, "Pudel"), (2, D19, t(8), 11, 5, "Boxer")])
     newer = registry_rows(spark, [(3, D20, t(5, 3, 2020), 12, 5, "Mops"), (4, D20, t(6, 3, 2020), 13, 5, "Mops")])
-    newer_b = registry_rows(spark, [(6, D20, t(7, 3, 2020), 15, 5, "Mops")])
-    too_late = registry_rows(spark, [(5, D19, t(8, 3, 2020), 14, 5, "Pudel")])
+    newest = registry_rows(spark, [(6, D20, t(7, 5, 2020), 15, 5, "Mops")])
+    too_late = registry_rows(spark, [(5, D19, t(8), 14, 5, "Pudel")])
     # Chained stateful steps filter late rows against the previous batch's
-    # watermark, so the late row comes two batches after the newer snapshot.
-    for i, part in enumerate((early, newer, newer_b, too_late, newer)):
+    # watermark, so the late row comes two batches after the newer arrivals.
+    for i, part in enumerate((early, newer, newest, too_late, newest)):
         part.coalesce(1).write.parquet(os.path.join(landing, f"batch_{i}"))
     stream = feed.registry_source(spark, landing + "/*", early.schema, max_files_per_trigger=1)
     target = os.path.join(root, "out")
     feed.windowed_snapshot_counts(stream, target, os.path.join(root, "cp"))
-    got = {r["snapshot_date"]: r["rows"] for r in spark.read.parquet(target).collect()}
-    assert got == {D19: 2}
+    per = Counter()
+    for r in spark.read.parquet(target).collect():
+        per[r["snapshot_date"]] += r["rows"]
+    assert per == {D19: 2, D20: 2}
