@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from brindle.llm.text import ascii_lower, word_hashes
 
 SAMPLES = 64
-_DIGITS = 8  # hex digits per sample
+_BYTES = 4  # per sample
 
 
 def mixed_bits(x: np.ndarray) -> np.ndarray:
@@ -87,15 +87,15 @@ def signatures(flat: np.ndarray, ends: np.ndarray, samples: int) -> list[np.ndar
 
 
 def fingerprints(*texts: Column, samples: int = SAMPLES) -> Column:
-    """Fingerprints of one or more texts of a row, as an array of strings.
+    """Fingerprints of one or more texts of a row, as an array of binaries.
 
-    Each has eight hexadecimal digits per sample.  Equal texts have equal
+    Each has four bytes per sample.  Equal texts have equal
     fingerprints; A to Z count as a to z.  NULL texts and those without a word
     have an empty one.  Texts of one row share most of the work if they share
     most words."""
     batch_words = 1 << 18
 
-    @F.arrow_udf(T.ArrayType(T.StringType()))
+    @F.arrow_udf(T.ArrayType(T.BinaryType()))
     def sampled(*columns: pa.Array) -> pa.Array:
         offsets = [c.offsets.to_numpy().astype(np.int64) for c in columns]
         values = [c.values.to_numpy().view(np.uint64) for c in columns]
@@ -105,10 +105,10 @@ def fingerprints(*texts: Column, samples: int = SAMPLES) -> Column:
             parts = [v[o[start]:o[stop]] for v, o in zip(values, offsets)]
             ends = np.cumsum(np.concatenate([np.diff(o[start:stop + 1]) for o in offsets]))
             found = signatures(np.concatenate(parts), ends, samples)
-            written = ["" if x is None else x.astype(">u4").tobytes().hex() for x in found]
+            written = [b"" if x is None else x.tobytes() for x in found]
             out += zip(*[written[k:k + stop - start] for k in range(0, len(written), stop - start)])
             start = stop
-        return pa.array([list(x) for x in out], pa.list_(pa.string()))
+        return pa.array([list(x) for x in out], pa.list_(pa.binary()))
 
     return sampled(*[word_hashes(ascii_lower(text)) for text in texts])
 
@@ -120,7 +120,7 @@ def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:
     places = F.sequence(F.lit(0), F.lit(samples - 1))
 
     def sample(x: Column, k: Column) -> Column:
-        return F.substring(x, k * _DIGITS + 1, F.lit(_DIGITS))
+        return F.substring(x, k * _BYTES + 1, F.lit(_BYTES))
 
     same = F.size(F.filter(places, lambda k: sample(left, k) == sample(right, k))) / F.lit(float(samples))
-    return F.when(left == right, 1.0).when((left == "") | (right == ""), 0.0).otherwise(same)
+    return F.when(left == right, 1.0).when((F.length(left) == 0) | (F.length(right) == 0), 0.0).otherwise(same)
