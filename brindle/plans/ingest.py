@@ -93,6 +93,20 @@ def registry_profile_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_plans.profile_rows(rows, session.new_output_path(spark, "registry_csv_enriched"))
 
 
+def profile_csv_folder(spark: SparkSession, path: str, group_columns: list[str], breeds: list[str]) -> DataFrame:
+    """The registry profile of a folder of CSV files, for chosen columns and breeds."""
+    return registry_plans.profile_by_choice(csv_text.read_csv_files(spark, path), group_columns, breeds)
+
+
+def registry_profile_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the registry's CSV exports as files and profile their folder."""
+    folder = session.new_output_path(spark, "registry_csv_files")
+    lines = tables.read_table(spark, data_dir, "registry_csv_lines").select("file_name", "line_no", "line")
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").drop("line_no")
+     .write.partitionBy("file_name").text(folder))
+    return profile_csv_folder(spark, folder, ["owner_id", "district"], ["Labrador Retriever", "Mops", "Beagle"])
+
+
 def materialized_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry evaluated once into a new Parquet folder and read back."""
     return sinks.materialize_table(tables.registry(spark, data_dir), session.new_output_path(spark, "registry_copy"))

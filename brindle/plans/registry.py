@@ -8,6 +8,8 @@ uses the skew-safe operators of :mod:`brindle.operators.aggregates`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,32 @@ def profile_rows(rows: DataFrame, work_path: str, *, owner_col: str = "owner_id"
         F.col("_pure1").alias("chihuahua_rows"), agg.percent(F.col("_pure1"), F.col("rows_total")).alias("chihuahua_pct"))
 
 
+def profile_by_choice(rows: DataFrame, group_columns: list[str], breeds: list[str]) -> DataFrame:
+    """Group sizes and pure-breed shares for chosen columns and breeds.
+
+    One row per group column and breed.  Rows without a value in the column are
+    left out of all but ``rows_total``.  ``n_mean`` and ``n_max`` summarise, row by
+    row, how many rows share the row's value; they follow from the group sizes,
+    so nothing is joined back to the rows."""
+    parts = []
+    for column in group_columns:
+        per_value = rows.groupBy(column).agg(
+            F.count(F.lit(1)).alias("n"), *[F.count_if(sole_value(b)).alias(f"pure{i}") for i, b in enumerate(breeds)])
+        kept = F.col(column).isNotNull()
+        summary = per_value.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_total"),
+            F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("rows_kept"),
+            F.sum(F.when(kept, F.col("n").cast("double") * F.col("n"))).alias("squares"),
+            F.max(F.when(kept, F.col("n"))).alias("n_max"),
+            F.array(*[F.struct(F.lit(b).alias("breed"), F.coalesce(F.sum(F.when(kept, F.col(f"pure{i}"))), F.lit(0)).alias("pure"))
+                      for i, b in enumerate(breeds)]).alias("found"))
+        parts.append(summary.withColumn("found", F.explode("found")).select(
+            F.lit(column).alias("group_column"), F.col("found.breed").alias("breed"), "rows_total", "rows_kept",
+            F.try_divide("squares", "rows_kept").alias("n_mean"), "n_max", F.col("found.pure").alias("pure_rows"),
+            F.try_divide(100.0 * F.col("found.pure"), F.col("rows_total")).alias("pct")))
+    return reduce(DataFrame.union, parts)
+
+
 def registry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach dogs per owner, summarise it, report Labrador and Chihuahua shares."""
     return profile_rows(tables.registry(spark, data_dir), session.new_output_path(spark, "registry_enriched"))

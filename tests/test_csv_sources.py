@@ -101,3 +101,17 @@ def test_fields_of_a_very_long_quoted_value(spark):
 def test_header_with_a_quoted_comma(spark):
     lines = spark.createDataFrame([(1, 'id,"name, first",x')], "line_no int, line string")
     assert csv_text.header_columns(lines) == ["id", "name, first", "x"]
+
+
+def test_profile_of_a_csv_folder_equals_the_parsed_lines(spark, sf0001):
+    rows = ingest.registry_csv_strings(spark, sf0001).toPandas()
+    got = ingest.registry_profile_from_path(spark, sf0001).collect()
+    assert len(got) == 6
+    for r in got:
+        kept = rows[rows[r["group_column"]].notna()]
+        n = kept.groupby(r["group_column"])["entry_id"].transform("size")
+        first = (kept["breed1"] == r["breed"]) & kept["breed1_mixed"].isna() & kept["breed2"].isna()
+        second = (kept["breed2"] == r["breed"]) & kept["breed2_mixed"].isna() & kept["breed1"].isna()
+        assert (r["rows_total"], r["rows_kept"], r["n_max"]) == (len(rows), len(kept), n.max())
+        assert r["pure_rows"] == (first | second).sum() and abs(r["n_mean"] - n.mean()) < 1e-9
+        assert abs(r["pct"] - 100 * r["pure_rows"] / len(rows)) < 1e-9
