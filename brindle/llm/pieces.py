@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 REMEMBERED = 300_000
+# Arcs whose cost is kept, for all pieces together.
+BORDERS = 1_000_000
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -56,19 +58,26 @@ class PieceModel:
                 self.bytes[k] = bytes([int(p.piece[3:5], 16)])
             elif p.type == NORMAL:
                 self.bytes[k] = p.piece.replace(SPACE, " ").encode()
-        # The longest piece by its first three characters.
-        self.reach: dict[str, int] = {}
+        # By the next four characters, or by three if no piece has those four: the
+        # lengths of the pieces that may follow, longest first.
+        lengths = defaultdict(set)
         for piece in self.ids:
-            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
+            if len(piece) > 2:
+                lengths[piece[:4]].add(len(piece))
+        self.lengths = {
+            start: (*sorted(found | {n for n in (2, 3) if start[:n] in self.ids}, reverse=True), 1)
+            for start, found in lengths.items()}
+        self.packed_ids = {piece: array("i", [k]).tobytes() for piece, k in self.ids.items()}
         self.tag = uuid.uuid4().hex
         self.forget()
 
     def forget(self) -> None:
         self.borders: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_borders = 0
         self.known = _Remembered(self, {})
 
     def __reduce__(self):
-        return _restored, ({k: v for k, v in self.__dict__.items() if k not in ("borders", "known")},)
+        return _restored, ({k: v for k, v in self.__dict__.items() if k not in ("borders", "n_borders", "known")},)
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours by falling score, the leftmost first, until none is a piece."""
@@ -93,20 +102,21 @@ class PieceModel:
 
         Longest pieces are tried first.  Only one finite path leads to any
         position, so a position from which none goes on is never tried again."""
-        ids, reach, size = self.ids, self.reach, len(text)
+        ids, lengths, size = self.ids, self.lengths, len(text)
         pieces, at, dead = [""], 0, set()
         while at < size:
             last = pieces[-1]
             arcs = self.borders[last]
-            for end in range(min(size, at + reach.get(text[at:at + 3], 2)), at, -1):
-                piece = text[at:end]
-                if piece in ids or end == at + 1:
+            for length in lengths.get(text[at:at + 4]) or lengths.get(text[at:at + 3], (2, 1)):
+                piece = text[at:at + length]
+                if piece in ids or length == 1:
                     apart = arcs.get(piece)
                     if apart is None:
                         apart = arcs[piece] = self.stays_apart(last, piece)
-                    if apart and end not in dead:
+                        self.n_borders += 1
+                    if apart and at + len(piece) not in dead:
                         pieces.append(piece)
-                        at = end
+                        at += len(piece)
                         break
             else:
                 dead.add(at)
@@ -115,18 +125,18 @@ class PieceModel:
 
     def packed(self, chunk: str) -> bytes:
         """The piece ids of one word as 32-bit integers."""
-        found: list[int] = []
-        for piece in self.path(chunk):
-            k = self.ids.get(piece)
-            found += [k] if k is not None else [self.byte_ids[b] for b in piece.encode()]
-        return array("i", found).tobytes()
+        packed = self.packed_ids
+        return b"".join([
+            packed.get(piece) or array("i", [self.byte_ids[b] for b in piece.encode()]).tobytes()
+            for piece in self.path(chunk)])
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, np.int32)
         if len(self.known) > REMEMBERED:
             self.known = _Remembered(self, dict(self.known))
-            self.borders = defaultdict(dict)
+        if self.n_borders > BORDERS:
+            self.borders, self.n_borders = defaultdict(dict), 0
         known = self.known
         chunks = CHUNKS.findall(SPACE + text.replace(" ", SPACE))
         return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
