@@ -2,7 +2,7 @@
 
 import pytest
 
-from brindle.plans import cereal, classifier, feed, ingest, registry
+from brindle.plans import cereal, classifier, feed, history, ingest, registry
 from compare import assert_same, duck
 
 CASES = [
@@ -25,6 +25,9 @@ CASES = [
     (registry.first_arrivals, registry.FIRST_ARRIVALS_SQL),
     (registry.snapshot_changes, registry.SNAPSHOT_CHANGES_SQL),
     (registry.late_row_impact, registry.LATE_ROW_IMPACT_SQL),
+    (history.retention_by_cohort, history.RETENTION_SQL),
+    (history.owner_history, history.OWNER_HISTORY_SQL),
+    (history.age_band_predictors, history.AGE_BAND_PREDICTORS_SQL),
     (ingest.materialized_registry, ingest.MATERIALIZED_REGISTRY_SQL),
     (ingest.deduplicated_registry, ingest.DEDUPLICATED_REGISTRY_SQL),
     (ingest.registry_export_by_snapshot, ingest.EXPORT_BY_SNAPSHOT_SQL),
