@@ -1,13 +1,16 @@
-"""Finding licence notices paragraph by paragraph.
+"""Finding licence notices, on one line or wrapped over several.
 
-A sparse logistic regression over word n-grams names a paragraph's licence
-family or calls it ordinary text.  A find counts only if the paragraph also
-holds enough of one of the family's template notices.
+A passage that holds enough of a template notice's word pairs is a candidate.
+Line breaks and comment marks between the words don't matter.  A sparse logistic
+regression over word n-grams names the passage's licence family or calls it
+ordinary text, and the find counts only if the passage also holds enough of one
+of that family's templates.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -45,7 +48,10 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ],
-    "LGPL": ["This library is licensed under the GNU Lesser General Public License, version 2.1."],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
@@ -75,21 +81,62 @@ class LicenseModel:
     def __init__(self, classifier: ftrl.TextClassifier):
         self.classifier = classifier
         self.templates = {family: [word_pairs(tokens(n)) for n in notices] for family, notices in NOTICES.items()}
-        self.pairs = frozenset().union(*[t for ts in self.templates.values() for t in ts])
-
-    def judge(self, paragraph: str, confirmed: float) -> tuple[str, float, float] | None:
+        self.numbered = [t for ts in self.templates.values() for t in ts]
+        self.holders = defaultdict(list)
+        for k, template in enumerate(self.numbered):
+            for pair in template:
+                self.holders[pair].append(k)
+
+    def passages(self, words: list[str], lines: list[int], confirmed: float) -> list[tuple[int, int]]:
+        """First and last word of the passages that hold a share of ``confirmed``
+        of a template, the likest ones where they overlap, in text order.
+
+        Over several lines a passage has at most twice the template's length."""
+        places = defaultdict(list)
+        for k, pair in enumerate(zip(words, words[1:])):
+            if pair in self.holders:
+                for t in self.holders[pair]:
+                    places[t].append((k, pair))
+        found = []
+        for t, hits in places.items():
+            size, inside, left = len(self.numbered[t]), Counter(), 0
+            if len(hits) < confirmed * size:
+                continue
+            for at, pair in hits:
+                inside[pair] += 1
+                while True:
+                    start, first = hits[left]
+                    far = at - start > 2 * size and lines[start] != lines[at + 1]
+                    if not far and inside[first] == 1:
+                        break
+                    inside[first] -= 1
+                    if not inside[first]:
+                        del inside[first]
+                    left += 1
+                if len(inside) >= confirmed * size:
+                    found.append((-len(inside) / size, at - start, start, at + 1))
+        chosen, taken = [], bytearray(len(words))
+        for _, _, start, end in sorted(found):
+            if taken.find(1, start, end + 1) < 0:
+                taken[start:end + 1] = b"\1" * (end + 1 - start)
+                chosen.append((start, end))
+        return sorted(chosen)
+
+    def judge(self, words: list[str], confirmed: float) -> tuple[str, float, float] | None:
         """Family, its probability and the share of its best template found here."""
-        words = tokens(paragraph)
-        pairs = word_pairs(words)
-        if pairs.isdisjoint(self.pairs):
-            return None
-        near = {family: max(len(pairs & t) / len(t) for t in ts) for family, ts in self.templates.items()}
-        if max(near.values()) < confirmed:  # no prediction could be confirmed
-            return None
         chances = self.classifier.probabilities(features(words))
         best = int(chances.argmax())
-        family = self.classifier.classes[best]
-        return (family, float(chances[best]), near[family]) if near.get(family, 0) >= confirmed else None
+        family, pairs = self.classifier.classes[best], word_pairs(words)
+        near = max((len(pairs & t) / len(t) for t in self.templates.get(family, [])), default=0)
+        return (family, float(chances[best]), near) if near >= confirmed else None
+
+    def notices(self, text: str, confirmed: float) -> list[tuple[int, str, float, float]]:
+        """The line where each notice starts, and what ``judge`` says of it."""
+        by_line = [tokens(line) for line in text.split("\n")]
+        words = [w for line in by_line for w in line]
+        lines = [k for k, line in enumerate(by_line) for _ in line]
+        judged = ((lines[a], self.judge(words[a:b + 1], confirmed)) for a, b in self.passages(words, lines, confirmed))
+        return [(line, *found) for line, found in judged if found]
 
 
 def fit_licenses(df: DataFrame, key: str, text: str, *, max_texts: int = 400, seed: int = 11) -> LicenseModel:
@@ -97,12 +144,14 @@ def fit_licenses(df: DataFrame, key: str, text: str, *, max_texts: int = 400, se
 
     Notices are varied by leaving words out and setting them among ordinary
     ones.  Ordinary text comes from at most ``max_texts`` rows, picked by a hash
-    of ``key``, without paragraphs that hold half of a notice."""
+    of ``key``, without lines that hold half of a notice or are part of one."""
     picked = df.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(max_texts)
     texts = df.select(key, text).join(F.broadcast(picked), key).select(key, F.explode(F.split(text, "\n")).alias("p"))
     paragraphs = [tokens(row.p) for row in sorted(texts.where(F.length("p") < 2000).collect())]
     templates = [word_pairs(tokens(n)) for notices in NOTICES.values() for n in notices]
     ordinary = [w for w in paragraphs if w and all(2 * len(word_pairs(w) & t) < len(t) for t in templates)]
+    known = frozenset().union(*templates)
+    ordinary = [w for w in ordinary if len(w) < 2 or 2 * len(word_pairs(w) & known) < len(word_pairs(w))]
     random = np.random.default_rng(seed)
     ordinary = [ordinary[k] for k in random.permutation(len(ordinary))[:3000]] or [["text"]]
     rows, labels = [features(w) for w in ordinary], [ORDINARY] * len(ordinary)
@@ -118,7 +167,7 @@ def fit_licenses(df: DataFrame, key: str, text: str, *, max_texts: int = 400, se
 
 def license_notices(text: Column, model: LicenseModel, *, confirmed: float = 0.6) -> Column:
     """An array of structs, one per notice in the text: ``paragraph`` (number of
-    the line, from 0), ``family``, ``score`` (its probability) and ``likeness``
+    the line where it starts, from 0), ``family``, ``score`` (its probability) and ``likeness``
     (share of the closest template's word pairs found).  Empty for NULL texts
     and for texts without a notice."""
     kind = "array<struct<paragraph:int,family:string,score:double,likeness:double>>"
@@ -127,8 +176,8 @@ def license_notices(text: Column, model: LicenseModel, *, confirmed: float = 0.6
     def scanned(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts:
-            judged = ((k, model.judge(p, confirmed)) for k, p in enumerate((value.as_py() or "").split("\n")))
-            rows.append([dict(zip(("paragraph", "family", "score", "likeness"), (k, *found))) for k, found in judged if found])
+            found = model.notices(value.as_py() or "", confirmed)
+            rows.append([dict(zip(("paragraph", "family", "score", "likeness"), notice)) for notice in found])
         return pa.array(rows, pa.list_(pa.struct([
             ("paragraph", pa.int32()), ("family", pa.string()), ("score", pa.float64()), ("likeness", pa.float64())])))
 
