@@ -4,8 +4,8 @@ Known forms are assignments to a password-like name, cloud access keys and
 long hexadecimal runs.  Beyond them every long unbroken string is tested for
 randomness in the encoding it seems to have: are its characters evenly used,
 do high and low ones alternate by chance, are neighbours uncorrelated?  How
-often prose passes the same tests at the same length is counted over the whole
-table, and the threshold keeps the share of false finds below a set rate.
+often prose passes the same tests at the same length is counted over all words of
+the table, and the threshold keeps the share of false finds below a set rate.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,14 @@ _PLACES = [{c: k for k, c in enumerate(a)} for a in ALPHABETS]
 _SETS = [frozenset(a) for a in ALPHABETS]
 # Lengths from which prose and candidates are compared with each other.
 LENGTHS = (20, 26, 32, 40, 64)
-PROSE_STEP = 8000
 BINS = 80
+# Strings of prose that are scored at once.
+BLOCK = 1 << 13
+
+# For every byte: the alphabets that hold it, as bits, and its place in each.
+_HELD = np.array([sum((chr(b) in a) << k for k, a in enumerate(ALPHABETS)) for b in range(256)], np.uint8)
+_CODES = np.array([[p.get(chr(b), 0) for b in range(256)] for p in _PLACES], np.float32)
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
 
 def _tail(z: float) -> float:
@@ -75,6 +82,41 @@ def evidence(token: str) -> float:
     return -2 * (math.log(even) + math.log(min(1, chance)) + math.log(min(1, serial)))
 
 
+def _tails(z: np.ndarray) -> np.ndarray:
+    return np.maximum([0.5 * math.erfc(x) for x in (z / math.sqrt(2)).tolist()], 1e-300)
+
+
+def evidence_of_all(strings: np.ndarray) -> np.ndarray:
+    """``evidence`` of every row of a matrix of ASCII codes."""
+    held = np.bitwise_and.reduce(_HELD[strings], axis=1)
+    out, n = np.empty(len(strings)), strings.shape[1]
+    for bits in np.unique(held):
+        rows = np.flatnonzero(held == bits)
+        alphabet = (int(bits) & -int(bits)).bit_length() - 1  # the first that holds all, else the last
+        codes, size = _CODES[alphabet][strings[rows]], len(ALPHABETS[alphabet])
+        cells = codes.astype(np.int64) + size * np.arange(len(rows))[:, None]
+        counts = np.bincount(cells.ravel(), minlength=size * len(rows)).reshape(-1, size)
+        uneven = size / n * np.einsum("ij,ij->i", counts, counts) - n
+        spread = 2 / (9 * (size - 1))
+        even = _tails(((uneven / (size - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(spread))
+        high = 2 * codes >= size
+        above = high.sum(1)
+        runs = 1 + (high[:, 1:] != high[:, :-1]).sum(1)
+        expected = 1 + 2 * above * (n - above) / n
+        variance = (expected - 1) * (expected - 2) / (n - 1)
+        varied = variance > 0
+        chance = np.where(varied, 2 * _tails(np.abs(runs - expected) / np.sqrt(np.where(varied, variance, 1))), 1e-12)
+        # Sums of whole numbers, exact in single precision.
+        total, power = codes.sum(1).astype(float), np.einsum("ij,ij->i", codes, codes).astype(float)
+        mean = total / n
+        power -= total * mean
+        serial = np.einsum("ij,ij->i", codes[:, 1:], codes[:, :-1]) - mean * (2 * total - codes[:, 0] - codes[:, -1]) + (n - 1) * mean ** 2
+        same = (codes == codes[:, :1]).all(1)
+        serial = np.where(same, 1e-12, 2 * _tails(np.abs(serial) / np.where(same, 1, power) * math.sqrt(n)))
+        out[rows] = -2 * (np.log(even) + np.log(np.minimum(1, chance)) + np.log(np.minimum(1, serial)))
+    return out
+
+
 def length_class(n: int) -> int:
     return sum(n >= x for x in LENGTHS) - 1
 
@@ -95,13 +137,33 @@ def known_forms(text: str, strings: list[re.Match]) -> list[tuple[int, int, int]
     return found
 
 
-def prose_samples(text: str) -> Iterator[str]:
-    """Neighbouring words written together, at all lengths and spread over the text."""
-    for start in range(len(text) % PROSE_STEP // 2, len(text), PROSE_STEP):
-        joined = "".join(re.findall("[A-Za-z]+", text[start:start + 200]))
-        for length in LENGTHS:
-            if len(joined) >= length:
-                yield joined[:length]
+def prose_counts(texts: list[str]) -> np.ndarray:
+    """How many strings of prose have which evidence, per length class.
+
+    The words of a text outside its unbroken strings are written together and cut
+    into strings without gaps, once per length; the last one ends with the text."""
+    joined = [np.frombuffer(UNBROKEN.sub(" ", t).encode("ascii", "replace"), np.uint8) for t in texts]
+    joined = [letters[_LETTER[letters]] for letters in joined]
+    ends = np.cumsum([0, *map(len, joined)])
+    data, counts = np.concatenate([np.empty(0, np.uint8), *joined]), np.zeros((len(LENGTHS), BINS), np.int64)
+    for k, length in enumerate(LENGTHS):
+        starts = [np.append(np.arange(a, b - length, length), b - length) for a, b in zip(ends, ends[1:]) if b - a >= length]
+        starts = np.concatenate([np.empty(0, np.int64), *starts])
+        for at in range(0, len(starts), BLOCK):
+            scores = evidence_of_all(data[starts[at:at + BLOCK, None] + np.arange(length)])
+            counts[k] += np.bincount(np.minimum(scores.astype(np.int64), BINS - 1), minlength=BINS)
+    return counts
+
+
+def _prose_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts over all texts of a task."""
+    counts = np.zeros((len(LENGTHS), BINS), np.int64)
+    for batch in batches:
+        counts += prose_counts([t for t in batch.column(0).to_pylist() if t])
+    classes, bins = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(classes.astype(np.int32)), pa.array(bins.astype(np.int32)), pa.array(counts[classes, bins])],
+        ["length_class", "bin", "n"])
 
 
 SPAN = "struct<start:int,kind:int,end:int,length_class:int,bin:int>"
@@ -114,13 +176,9 @@ def _scan(texts: pa.Array) -> pa.Array:
         strings = list(UNBROKEN.finditer(text))
         spans = [(start, kind, end, None, None) for start, kind, end in known_forms(text, strings)]
         spans += [(s.start(), 3, s.end(), length_class(len(s[0])), _bin(evidence(s[0]))) for s in strings]
-        prose = [(length_class(len(x)), _bin(evidence(x))) for x in prose_samples(text)]
         names = ("start", "kind", "end", "length_class", "bin")
-        rows.append({"spans": [dict(zip(names, s)) for s in sorted(spans, key=lambda s: s[:2])],
-                     "prose": [{"length_class": a, "bin": b} for a, b in prose]})
-    span = pa.struct([(n, pa.int32()) for n in ("start", "kind", "end", "length_class", "bin")])
-    null = pa.struct([("length_class", pa.int32()), ("bin", pa.int32())])
-    return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("prose", pa.list_(null))]))
+        rows.append([dict(zip(names, s)) for s in sorted(spans, key=lambda s: s[:2])])
+    return pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end", "length_class", "bin")])))
 
 
 def thresholds(candidates: dict[tuple[int, int], int], prose: dict[tuple[int, int], int], rate: float) -> list[int]:
@@ -150,17 +208,17 @@ def with_secrets(df: DataFrame, text: str, *, false_finds: float = 0.05) -> Data
     kinds may overlap.  At most about ``false_finds`` of the random strings
     found are prose.  NULL and empty texts hold no secret.  An input column named
     ``secrets`` is replaced."""
-    scan = F.arrow_udf(_scan, f"struct<spans:array<{SPAN}>,prose:array<struct<length_class:int,bin:int>>>")
+    scan = F.arrow_udf(_scan, f"array<{SPAN}>")
     found = saved(df.withColumn("secrets", scan(F.col(f"`{text}`"))), "secrets")
 
-    def cells(spans: Column) -> dict[tuple[int, int], int]:
-        counted = (found.select(F.explode(spans).alias("x")).where("x.bin IS NOT NULL")
-                   .groupBy("x.length_class", "x.bin").count())
-        return {(row[0], row[1]): row[2] for row in counted.collect()}
+    def cells(counted: DataFrame) -> dict[tuple[int, int], int]:
+        return {(row[0], row[1]): row[2] for row in counted.groupBy("length_class", "bin").agg(F.sum("n")).collect()}
 
-    limits = thresholds(cells(F.col("secrets.spans")), cells(F.col("secrets.prose")), false_finds)
+    candidates = found.select(F.explode("secrets").alias("x")).where("x.bin IS NOT NULL").select("x.length_class", "x.bin", F.lit(1).alias("n"))
+    prose = df.select(F.col(f"`{text}`")).mapInArrow(_prose_of_task, "length_class int, bin int, n long")
+    limits = thresholds(cells(candidates), cells(prose), false_finds)
     limit = F.array(*map(F.lit, limits))
-    accepted = F.filter("secrets.spans", lambda s: s["bin"].isNull() | (s["bin"] <= F.get(limit, s["length_class"])))
+    accepted = F.filter("secrets", lambda s: s["bin"].isNull() | (s["bin"] <= F.get(limit, s["length_class"])))
     return found.withColumn("secrets", F.transform(accepted, lambda s: F.struct(s["start"], s["kind"], s["end"])))
 
 
