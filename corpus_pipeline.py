@@ -32,12 +32,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the document of least id in every group of near duplicates.
 
     Texts count as near duplicates from 80 % of common five-word shingles on.
-    Of rows that repeat an id one stays."""
-    found = near_dedup.near_duplicates(docs, "doc_id", "text")
-    kept = found.where("component_id = doc_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
-    kept = docs.select(COLUMNS).join(saved(kept, "kept-documents"), "doc_id")
-    return kept.where("NOT repeated").select(COLUMNS).union(
-        kept.where("repeated").select(COLUMNS).dropDuplicates(["doc_id"]))
+    Only the texts decide: rows without an id or with a repeated one are documents
+    like any other.  Ids come before NULL, and of equal ones the first row stays."""
+    # Numbers given anew on each read could differ, so they are written down.
+    rows = saved(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_dedup.near_duplicates(rows, "row", "text").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(saved(kept.select("first.row"), "kept-documents"), "row", "left_semi").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
