@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brindle.llm import language, licenses, mixing, near_dedup, pieces, quality, repeats, secrets, shards
+from brindle.llm import language, licenses, mixing, near_dedup, neighbors, pieces, quality, repeats, secrets, shards
 from brindle.llm.text import word_count
 from brindle.sources.tables import read_table
 
@@ -107,3 +107,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         digest("text", "spans").alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    found = neighbors.nearest(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+    return found.select(F.col("query_key").alias("query_id"), "rank", F.col("key").alias("vec_id"), F.col("distance").alias("score"))
