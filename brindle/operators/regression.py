@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression,
@@ -91,6 +92,22 @@ def fit_linear(train: DataFrame, features: list[str], label: str = "rating", *,
     return LinearFit(features, float(model.intercept), [float(v) for v in model.coefficients], scale, iters)
 
 
+def save_linear(train: DataFrame, features: list[str], path: str, label: str = "rating") -> LinearFit:
+    """Fit least squares on plain columns and save it, features included, as an
+    MLlib pipeline at ``path``, which must not exist."""
+    columns = train.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double"))
+    stages = [VectorAssembler(inputCols=features, outputCol="features"),
+              LinearRegression(featuresCol="features", labelCol=label, solver="normal")]
+    Pipeline(stages=stages).fit(columns).write().save(path)
+    return load_linear(path)
+
+
+def load_linear(path: str) -> LinearFit:
+    """The model that ``save_linear`` saved."""
+    assembler, model = PipelineModel.load(path).stages
+    return LinearFit(assembler.getInputCols(), float(model.intercept), [float(v) for v in model.coefficients])
+
+
 def fit_glm(train: DataFrame, features: list[str], label: str = "rating", vector_col: str = "features") -> LinearFit:
     """Gaussian GLM with identity link: maximum likelihood = least squares."""
     model = GeneralizedLinearRegression(featuresCol=vector_col, labelCol=label, family="gaussian",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brindle import session
 from brindle.functions import arrays
-from brindle.operators import encoding, neural, splits
+from brindle.operators import baselines, encoding, neural, splits
 from brindle.operators import relational as rel
 from brindle.sources import sinks, tables
 
@@ -294,6 +294,15 @@ def age_band_classification_from_csv(spark: SparkSession, data_dir: str,
     return classify(prep, cfg or neural.TrainConfig(), "age_band_csv", spark)
 
 
+def compared_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of standard classifiers of the age band, all on one written split."""
+    prep = prepare_from(spark, data_dir)
+    rows = with_side(prep).select(*CODES, "label", "side")
+    rows = sinks.write_table(rows, session.new_output_path(spark, "age_band_comparison"))
+    categories = dict(prep.vocab.groupBy("column_name").agg(F.count("*")).collect())
+    return baselines.compare(rows, {f"{c}_code": categories.get(c, 0) for c in INPUTS}, "label", categories.get(LABEL, 0))
+
+
 # ------------------------------------------------------------------ SQL
 # Reference SQL for DuckDB over views named after the tables.  The shared
 # parts: labelled rows with a row id, the vocabularies, the codes, the

@@ -16,14 +16,18 @@ from brindle.streaming import registry_feed as feed
 FILES_PER_BATCH = 1000
 
 
-def registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dog_registry table of ``data_dir``, a file or a folder of files, as a stream."""
-    registry = tables.registry(spark, data_dir)
-    path = tables.table_path(data_dir, "dog_registry")
-    first = registry.select(F.col("_metadata.file_name").alias("name")).first()
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table of ``data_dir``, a file or a folder of files, as a stream."""
+    table, path = tables.read_table(spark, data_dir, name), tables.table_path(data_dir, name)
+    first = table.select(F.col("_metadata.file_name").alias("name")).first()
     if first is not None and first["name"] == os.path.basename(path):
-        return feed.registry_source(spark, data_dir, registry.schema, file_glob=os.path.basename(path))
-    return feed.registry_source(spark, path, registry.schema, max_files_per_trigger=FILES_PER_BATCH)
+        return feed.registry_source(spark, data_dir, table.schema, file_glob=os.path.basename(path))
+    return feed.registry_source(spark, path, table.schema, max_files_per_trigger=FILES_PER_BATCH)
+
+
+def registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dog_registry table as a stream."""
+    return table_stream(spark, data_dir, "dog_registry")
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
