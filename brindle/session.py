@@ -11,8 +11,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -45,9 +48,62 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+class WorkTables:
+    """The tables written within one ``work_tables`` scope."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def only(self, result: DataFrame) -> DataFrame:
+        """Remove the scope's tables but for those that ``result`` still reads.
+
+        Tables that other DataFrames read must not be needed any more.  Returns
+        ``result``, which keeps working, also after the loss of an executor."""
+        files = "\n".join(result.inputFiles()) if self.paths else ""
+        unread = [path for path in self.paths if f"/{os.path.basename(path)}/" not in files]
+        self.remove(unread)
+        return result
+
+    def remove(self, paths: list[str]) -> None:
+        """Delete these folders, all of them made in this scope."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in paths:
+            self.paths.remove(path)
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
+_SCOPE: ContextVar[WorkTables | None] = ContextVar("work_tables", default=None)
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[WorkTables]:
+    """A scope that owns the tables written in it.
+
+    End it with ``return scope.only(result)``: working tables go as soon as nothing
+    needs them.  What the result reads passes to the scope around this one, if
+    there is one, and stays otherwise.  After an error all the scope's tables go."""
+    outer, scope = _SCOPE.get(), WorkTables(spark)
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    except BaseException:
+        scope.remove(list(scope.paths))
+        raise
+    finally:
+        _SCOPE.reset(token)
+    if outer is not None:
+        outer.paths += scope.paths
+
+
 def new_output_path(spark: SparkSession, name: str) -> str:
-    """A path below the work root that no earlier run has used."""
-    return os.path.join(work_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    """A path below the work root that no earlier run has used; the innermost
+    ``work_tables`` scope owns what is written there."""
+    path = os.path.join(work_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    if (scope := _SCOPE.get()) is not None:
+        scope.paths.append(path)
+    return path
 
 
 def stable_output_path(spark: SparkSession, name: str, *parts: str) -> str:
