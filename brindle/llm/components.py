@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brindle.llm.storage import saved
+from brindle.session import work_tables
 
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
@@ -36,9 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = saved(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "links")
-    before = None
-    while (now := state(edges)) != before:
-        before = now
-        edges = saved(_stars(_stars(edges, True), False), "links")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    with work_tables(edges.sparkSession) as made:
+        edges = saved(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct(), "links")
+        before = None
+        while (now := state(edges)) != before:
+            before = now
+            edges = made.only(saved(_stars(_stars(edges, True), False), "links"))
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -16,6 +16,8 @@ from brindle.llm.storage import saved
 # Key ranges per source.  A source's prefix sums run over these first, and
 # only the range that holds the cut is sorted row by row.
 KEY_RANGES = 4096
+# Sources up to this number have their plans broadcast, 40 bytes each.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: list[float], max_repeats: int) -> DataFrame:
@@ -57,14 +59,16 @@ def mixed(df: DataFrame, key: Column, source: Column, size: Column, *,
     ``source_size`` (long), ``target`` (double) and ``copies`` (int, 0 for rows
     left out).  A source's taken size differs from its target by half a row at
     most.  The same rows give the same mix in every run.  NULL is a source of
-    its own, NULL sizes count as 0; rows equal in ``key`` within a source are
-    taken together.  An empty table gives no rows.
+    its own and NULL sizes count as 0.  Rows equal in ``key`` are told apart by their
+    other columns, and of wholly equal ones as many are taken as fit.  An empty table
+    gives no rows.
     """
+    columns = [F.col(f"`{c}`") for c in df.columns]
     whole = df.select(
-        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("record"),
+        F.struct(*columns).alias("record"),
         source.alias("source"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), key).alias("key"),
+        F.xxhash64(F.lit(seed), key, *columns).alias("key"),
     )
     span = F.shiftright("key", 64 - (KEY_RANGES.bit_length() - 1)).cast("int")
     light = saved(whole.select("source", "size", "key"), "mix-sizes").withColumn("span", span)
@@ -76,28 +80,43 @@ def mixed(df: DataFrame, key: Column, source: Column, size: Column, *,
                .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
                .withColumnRenamed("source", "of"))
     targets = saved(targets, "mix-targets")
+    few = targets.count() <= BROADCAST_SOURCES
+
+    def per_source(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if few else rows
 
     same = F.col("source").eqNullSafe(F.col("of"))
     running = Window.partitionBy("source").orderBy("span")
     cut_spans = (
         spans.withColumn("before", F.sum("span_size").over(running) - F.col("span_size"))
-        .join(targets, same)
+        .join(per_source(targets), same)
         .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("span_size")))
         .select("of", F.col("span").alias("cut_span"), "before", "rest")
     )
-    # Rows of the cut's key range: the rest lies wholly on one side of it.
+    # In the cut's key range, the first key whose rows reach the rest, and how many
+    # of these rows, almost always one, still bring the sum nearer to it.
     in_range = Window.partitionBy("source").orderBy("key")
-    ends = (
-        light.join(cut_spans, same & (F.col("span") == F.col("cut_span")))
-        .groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("size"))
-        .withColumn("middle", F.col("before") + F.sum("size").over(in_range) - F.col("size") / 2)
-        .groupBy("source").agg(
-            F.max(F.when(F.col("middle") < F.col("rest"), F.col("key"))).alias("last_key"),
-            F.min("key").alias("first_key"))
-        .select(F.col("source").alias("cut_source"), F.coalesce("last_key", F.col("first_key") - 1).alias("last_key"))
+    cuts = (
+        light.join(per_source(cut_spans), same & (F.col("span") == F.col("cut_span")))
+        .groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        .withColumn("before", F.col("before") + F.sum("size").over(in_range) - F.col("size"))
+        .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("size")))
+        .select(F.col("source").alias("cut_source"), F.col("key").alias("cut_key"), "rows",
+                F.ceil((F.col("rest") - F.col("before")) * F.col("rows") / F.col("size") - 0.5).alias("fit"))
     )
-    plan = targets.join(ends, F.col("of").eqNullSafe(F.col("cut_source")), "left").drop("cut_source", "rest")
-    once_more = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)).cast("int")
-    return whole.join(plan, same).select(
-        "record", "size", "source_size", "target", (F.col("passes") + once_more).alias("copies"))
+    plan = saved(targets.join(cuts, F.col("of").eqNullSafe(F.col("cut_source")), "left").drop("cut_source", "rest"), "mix-plan")
 
+    planned = whole.join(per_source(plan), same)
+    split = (F.col("fit") > 0) & (F.col("fit") < F.col("rows"))
+    more = F.when(F.col("key") == F.col("cut_key"), F.col("fit") > 0).otherwise(F.col("key") < F.col("cut_key"))
+    out = ["record", "size", "source_size", "target"]
+    copies = (F.col("passes") + F.coalesce(more, F.lit(False)).cast("int")).alias("copies")
+    if plan.where(split).isEmpty():
+        return planned.select(*out, copies)
+    # The cut goes through a group of equal rows: they are counted and dealt out again.
+    at_cut = F.coalesce(split & (F.col("key") == F.col("cut_key")), F.lit(False))
+    taken = planned.where(~at_cut).select(*out, copies)
+    equal = planned.where(at_cut).groupBy(*out, "passes", "fit").agg(F.count("*").alias("rows"))
+    dealt = F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))).alias("number")
+    equal = equal.select(*out, "passes", "fit", dealt)
+    return taken.union(equal.select(*out, (F.col("passes") + (F.col("number") <= F.col("fit")).cast("int")).alias("copies")))

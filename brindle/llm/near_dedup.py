@@ -23,6 +23,7 @@ from brindle.llm.components import connected_components
 from brindle.llm.fingerprints import mixed_bits
 from brindle.llm.storage import saved
 from brindle.llm.text import ascii_lower, word_hashes
+from brindle.session import work_tables
 
 # A pair at similarity 0.8 shares no band once in 300,000 times; at 0.85 once
 # in 100 million.
@@ -167,6 +168,11 @@ def near_duplicates(df: DataFrame, key: str, text: str, *, shingle_words: int =
     Words are compared without regard to the case of A to Z.  Texts with fewer
     words than a shingle count as one shingle; NULL and empty texts have none
     and are linked with nothing.  An empty table gives no rows."""
+    with work_tables(df.sparkSession) as made:
+        return made.only(saved(_grouped(df, key, text, shingle_words, percent), "near-duplicates"))
+
+
+def _grouped(df: DataFrame, key: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     def texts(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(key).cast("long").alias("node"), word_hashes(ascii_lower(F.col(text))).alias("words"))
 

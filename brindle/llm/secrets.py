@@ -20,8 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brindle.llm.storage import saved
-
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -155,30 +153,27 @@ def prose_counts(texts: list[str]) -> np.ndarray:
     return counts
 
 
-def _prose_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts over all texts of a task."""
-    counts = np.zeros((len(LENGTHS), BINS), np.int64)
-    for batch in batches:
-        counts += prose_counts([t for t in batch.column(0).to_pylist() if t])
-    classes, bins = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(classes.astype(np.int32)), pa.array(bins.astype(np.int32)), pa.array(counts[classes, bins])],
-        ["length_class", "bin", "n"])
-
+def scan(text: str) -> list[tuple[int, int, int, int, int]]:
+    """Start, kind, end, length class and bin of evidence of each span, in order; the
+    last two are -1 for known forms."""
+    strings = list(UNBROKEN.finditer(text))
+    spans = [(start, kind, end, -1, -1) for start, kind, end in known_forms(text, strings)]
+    spans += [(s.start(), 3, s.end(), length_class(len(s[0])), _bin(evidence(s[0]))) for s in strings]
+    return sorted(spans, key=lambda s: s[:2])
 
-SPAN = "struct<start:int,kind:int,end:int,length_class:int,bin:int>"
 
-
-def _scan(texts: pa.Array) -> pa.Array:
-    rows = []
-    for value in texts:
-        text = value.as_py() or ""
-        strings = list(UNBROKEN.finditer(text))
-        spans = [(start, kind, end, None, None) for start, kind, end in known_forms(text, strings)]
-        spans += [(s.start(), 3, s.end(), length_class(len(s[0])), _bin(evidence(s[0]))) for s in strings]
-        names = ("start", "kind", "end", "length_class", "bin")
-        rows.append([dict(zip(names, s)) for s in sorted(spans, key=lambda s: s[:2])])
-    return pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end", "length_class", "bin")])))
+def _counts_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Evidence of prose and of unbroken strings, over all texts of a task."""
+    counts = np.zeros((2, len(LENGTHS), BINS), np.int64)
+    for batch in batches:
+        texts = [t for t in batch.column(0).to_pylist() if t]
+        counts[0] += prose_counts(texts)
+        for text in texts:
+            for s in UNBROKEN.finditer(text):
+                counts[1, length_class(len(s[0])), _bin(evidence(s[0]))] += 1
+    cells = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(x.astype(np.int32)) for x in cells] + [pa.array(counts[cells])], ["candidate", "length_class", "bin", "n"])
 
 
 def thresholds(candidates: dict[tuple[int, int], int], prose: dict[tuple[int, int], int], rate: float) -> list[int]:
@@ -206,20 +201,23 @@ def with_secrets(df: DataFrame, text: str, *, false_finds: float = 0.05) -> Data
 
     ``kind`` is a place in ``KINDS``, ``end`` is exclusive; finds of different
     kinds may overlap.  At most about ``false_finds`` of the random strings
-    found are prose.  NULL and empty texts hold no secret.  An input column named
-    ``secrets`` is replaced."""
-    scan = F.arrow_udf(_scan, f"array<{SPAN}>")
-    found = saved(df.withColumn("secrets", scan(F.col(f"`{text}`"))), "secrets")
-
-    def cells(counted: DataFrame) -> dict[tuple[int, int], int]:
-        return {(row[0], row[1]): row[2] for row in counted.groupBy("length_class", "bin").agg(F.sum("n")).collect()}
-
-    candidates = found.select(F.explode("secrets").alias("x")).where("x.bin IS NOT NULL").select("x.length_class", "x.bin", F.lit(1).alias("n"))
-    prose = df.select(F.col(f"`{text}`")).mapInArrow(_prose_of_task, "length_class int, bin int, n long")
-    limits = thresholds(cells(candidates), cells(prose), false_finds)
-    limit = F.array(*map(F.lit, limits))
-    accepted = F.filter("secrets", lambda s: s["bin"].isNull() | (s["bin"] <= F.get(limit, s["length_class"])))
-    return found.withColumn("secrets", F.transform(accepted, lambda s: F.struct(s["start"], s["kind"], s["end"])))
+    found are prose.  What prose looks like is learned from the table's own words in
+    Latin letters, so a table without such words yields known forms only.  NULL and
+    empty texts hold no secret.  An input column named ``secrets`` is replaced."""
+    texts = F.col(f"`{text}`")
+    counted = df.select(texts).mapInArrow(_counts_of_task, "candidate int, length_class int, bin int, n long")
+    counts: list[dict[tuple[int, int], int]] = [{}, {}]
+    for candidate, *cell, n in counted.groupBy("candidate", "length_class", "bin").agg(F.sum("n")).collect():
+        counts[candidate][tuple(cell)] = n
+    limits = thresholds(counts[1], counts[0], false_finds)
+
+    @F.arrow_udf("array<struct<start:int,kind:int,end:int>>")
+    def found(values: pa.Array) -> pa.Array:
+        rows = [[dict(start=start, kind=kind, end=end) for start, kind, end, size, score in scan(value.as_py() or "")
+                 if score < 0 or score <= limits[size]] for value in values]
+        return pa.array(rows, pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "kind", "end")])))
+
+    return df.withColumn("secrets", found(texts))
 
 
 def without_secrets(text: Column, secrets: Column, mark: str = "<secret>") -> Column:
