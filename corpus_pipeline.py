@@ -17,6 +17,7 @@ from brindle.llm import mixing, near_dedup, pieces, quality, secrets
 from brindle.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from brindle.llm.storage import saved
 from brindle.llm.text import word_count
+from brindle.session import work_tables
 from brindle.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -34,12 +35,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Texts count as near duplicates from 80 % of common five-word shingles on.
     Only the texts decide: rows without an id or with a repeated one are documents
     like any other.  Ids come before NULL, and of equal ones the first row stays."""
-    # Numbers given anew on each read could differ, so they are written down.
-    rows = saved(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_dedup.near_duplicates(rows, "row", "text").select("row", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(saved(kept.select("first.row"), "kept-documents"), "row", "left_semi").select(COLUMNS)
+    with work_tables(spark) as made:
+        ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        if ids[0] == ids[1]:
+            rows = docs.select(COLUMNS).withColumn("row", F.col("doc_id"))
+        else:  # Numbers given anew on each read could differ, so they are written down.
+            rows = saved(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        groups = near_dedup.near_duplicates(rows, "row", "text").select("row", "component_id")
+        kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+        return made.only(rows.join(saved(kept.select("first.row"), "kept-documents"), "row", "left_semi").select(COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -73,8 +78,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` table."""
+    """Apply all stages to the folder's ``documents`` table.
+
+    Each stage's tables are removed once the next one's result is written, so only the
+    last result stays."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with work_tables(spark) as made:
+        for name, stage in STAGES:
+            docs = made.only(saved(stage(spark, docs, data_dir), name.replace(" ", "-")))
     return docs
