@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brindle.llm.storage import saved
+from brindle.llm.storage import broadcast_if_few, saved
 
 # Key ranges per source.  A source's prefix sums run over these first, and
 # only the range that holds the cut is sorted row by row.
 KEY_RANGES = 4096
-# Sources up to this number have their plans broadcast, 40 bytes each.
-BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: list[float], max_repeats: int) -> DataFrame:
@@ -80,24 +78,18 @@ def mixed(df: DataFrame, key: Column, source: Column, size: Column, *,
                .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
                .withColumnRenamed("source", "of"))
     targets = saved(targets, "mix-targets")
-    few = targets.count() <= BROADCAST_SOURCES
-
-    def per_source(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if few else rows
-
     same = F.col("source").eqNullSafe(F.col("of"))
     running = Window.partitionBy("source").orderBy("span")
-    cut_spans = (
+    cut_spans = saved(
         spans.withColumn("before", F.sum("span_size").over(running) - F.col("span_size"))
-        .join(per_source(targets), same)
+        .join(broadcast_if_few(targets), same)
         .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("span_size")))
-        .select("of", F.col("span").alias("cut_span"), "before", "rest")
-    )
+        .select("of", F.col("span").alias("cut_span"), "before", "rest"), "mix-cuts")
     # In the cut's key range, the first key whose rows reach the rest, and how many
     # of these rows, almost always one, still bring the sum nearer to it.
     in_range = Window.partitionBy("source").orderBy("key")
     cuts = (
-        light.join(per_source(cut_spans), same & (F.col("span") == F.col("cut_span")))
+        light.join(broadcast_if_few(cut_spans), same & (F.col("span") == F.col("cut_span")))
         .groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         .withColumn("before", F.col("before") + F.sum("size").over(in_range) - F.col("size"))
         .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("size")))
@@ -106,7 +98,7 @@ def mixed(df: DataFrame, key: Column, source: Column, size: Column, *,
     )
     plan = saved(targets.join(cuts, F.col("of").eqNullSafe(F.col("cut_source")), "left").drop("cut_source", "rest"), "mix-plan")
 
-    planned = whole.join(per_source(plan), same)
+    planned = whole.join(broadcast_if_few(plan), same)
     split = (F.col("fit") > 0) & (F.col("fit") < F.col("rows"))
     more = F.when(F.col("key") == F.col("cut_key"), F.col("fit") > 0).otherwise(F.col("key") < F.col("cut_key"))
     out = ["record", "size", "source_size", "target"]

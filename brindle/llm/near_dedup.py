@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from brindle.llm.components import connected_components
 from brindle.llm.fingerprints import mixed_bits
-from brindle.llm.storage import saved
+from brindle.llm.storage import broadcast_if_few, saved
 from brindle.llm.text import ascii_lower, word_hashes
 from brindle.session import work_tables
 
@@ -190,7 +190,7 @@ def _grouped(df: DataFrame, key: str, text: str, shingle_words: int, percent: in
     candidates = buckets.where((F.col("node") != F.col("first.node")) & sizes_fit).select(
         F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
 
-    wanted = buckets.select(F.col("node").alias("wanted")).distinct()
+    wanted = broadcast_if_few(saved(buckets.select(F.col("node").alias("wanted")).distinct(), "compared"))
     chosen = df.select(key, text).join(wanted, F.col(key) == F.col("wanted"), "left_semi")
     sets = saved(full_sets(texts(chosen), shingle_words).dropDuplicates(["node"]), "shingle-sets")
     common = F.size(F.array_intersect("in_a", "in_b"))
