@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brindle.llm import mixing, near_dedup, pieces, quality, secrets
 from brindle.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
-from brindle.llm.storage import saved
+from brindle.llm.storage import broadcast_if_few, saved
 from brindle.llm.text import word_count
 from brindle.session import work_tables
 from brindle.sources.tables import read_table
@@ -44,7 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
             rows = saved(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
         groups = near_dedup.near_duplicates(rows, "row", "text").select("row", "component_id")
         kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
-        return made.only(rows.join(saved(kept.select("first.row"), "kept-documents"), "row", "left_semi").select(COLUMNS))
+        firsts = broadcast_if_few(saved(kept.select("first.row"), "kept-documents"))
+        return made.only(rows.join(firsts, "row", "left_semi").select(COLUMNS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
