@@ -37,9 +37,7 @@ class Prepared:
 def build_vocabulary(registry: DataFrame, vocab_path: str) -> tuple[DataFrame, int]:
     """Vocabularies of the inputs and the label over the labelled rows,
     written as a table; returns it with its row count."""
-    labelled = rel.drop_missing(registry, LABEL)
-    vocab = sinks.write_table(encoding.vocabulary(labelled, INPUTS + [LABEL]), vocab_path)
-    return vocab, vocab.count()
+    return encoding.write_vocabulary(rel.drop_missing(registry, LABEL), INPUTS + [LABEL], vocab_path)
 
 
 def prepare(registry: DataFrame, vocab_path: str) -> Prepared:
@@ -61,9 +59,12 @@ def prepare_from(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare(tables.registry(spark, data_dir), session.new_output_path(spark, "age_band_vocabulary"))
 
 
-def with_side(prep: Prepared) -> DataFrame:
-    """The labelled rows with ``side``: exactly ceil(n/4) test rows."""
-    return splits.split_exact(prep.rows, "entry_id", 0.25, "42")
+NUMBERS = ["entry_id", *CODES, "label"]
+
+
+def with_side(prep: Prepared, columns: list[str] | None = None) -> DataFrame:
+    """The labelled rows, or some of their columns, with ``side``: exactly ceil(n/4) test rows."""
+    return splits.split_exact(prep.rows.select(columns) if columns else prep.rows, "entry_id", 0.25, "42")
 
 
 def class_count(prep: Prepared) -> int:
@@ -98,9 +99,13 @@ def decoded_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aligned_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-column code frames joined side by side on entry_id."""
+    """Per-column code frames joined side by side on entry_id.
+
+    The coded rows are written in buckets of entry_id, so neither making the frames
+    nor joining them moves rows."""
     prep = prepare_from(spark, data_dir)
-    frames = [prep.rows.select("entry_id", F.col(c).cast("int")).distinct() for c in CODES]
+    rows = sinks.write_bucketed(prep.rows.select("entry_id", *CODES), session.new_output_path(spark, "age_band_codes"), "entry_id")
+    frames = [rows.select("entry_id", F.col(c).cast("int")).distinct() for c in CODES]
     return rel.align_on_key(frames, "entry_id").select("entry_id", *CODES)
 
 
@@ -141,13 +146,13 @@ def scored(prep_rows: DataFrame, net: neural.Network) -> DataFrame:
 def softmax_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepare_from(spark, data_dir)
     net = neural.load_network(weights_table(spark, data_dir))
-    return scored(prep.rows, net).select("entry_id", "p")
+    return scored(prep.rows.select(NUMBERS), net).select("entry_id", "p")
 
 
 def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepare_from(spark, data_dir)
     net = neural.load_network(weights_table(spark, data_dir))
-    out = scored(prep.rows, net).withColumn("predicted_class", arrays.argmax(F.col("z")))
+    out = scored(prep.rows.select(NUMBERS), net).withColumn("predicted_class", arrays.argmax(F.col("z")))
     out = encoding.decode(out, prep.vocab, [("predicted_class", LABEL, "predicted_band")], vocab_size=prep.vocab_size)
     return out.select("entry_id", "predicted_class", "predicted_band")
 
@@ -155,7 +160,7 @@ def predicted_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_row_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepare_from(spark, data_dir)
     net = neural.load_network(weights_table(spark, data_dir))
-    out = scored(prep.rows, net)
+    out = scored(prep.rows.select(NUMBERS), net)
     return out.select("entry_id", F.col("label").cast("int"),
                       arrays.cross_entropy_logits(F.col("z"), F.col("label"), net.classes).alias("loss_logits"),
                       arrays.cross_entropy_probs(F.col("p"), F.col("label")).alias("loss_probs"))
@@ -182,15 +187,16 @@ def holdout_metrics(test_scored: DataFrame, k: int | None = None) -> DataFrame:
         F.avg((F.col("predicted_class") == F.col("label")).cast("double")).alias("accuracy"))
 
 
-def _test_scored(spark: SparkSession, data_dir: str, net: neural.Network | None = None):
+def _test_scored(spark: SparkSession, data_dir: str, columns: list[str] | None = None):
+    """The network and the scored test rows; only ``columns`` travel to the scoring."""
     prep = prepare_from(spark, data_dir)
-    net = net or neural.load_network(weights_table(spark, data_dir))
-    test = with_side(prep).where(F.col("side") == "test")
+    net = neural.load_network(weights_table(spark, data_dir))
+    test = with_side(prep, columns).where(F.col("side") == "test").drop("side")
     return net, scored(test, net)
 
 
 def fixed_weight_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    net, ts = _test_scored(spark, data_dir)
+    net, ts = _test_scored(spark, data_dir, NUMBERS)
     return holdout_metrics(ts, net.classes)
 
 
@@ -212,7 +218,7 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, ts = _test_scored(spark, data_dir)
+    _, ts = _test_scored(spark, data_dir, NUMBERS)
     return (ts.groupBy(F.col("label").cast("int").alias("actual_class"), F.col("predicted_class").cast("int"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 

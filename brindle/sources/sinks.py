@@ -7,6 +7,9 @@ the plan once and cuts its lineage for later steps.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -28,3 +31,18 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
+
+
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` below the new folder ``path`` in buckets of ``key`` and return it read back.
+
+    Grouping such tables by the key, or joining them on it, needs no shuffle if they
+    have the same number of buckets (the session's shuffle partitions by default).
+    Spark finds the buckets through the session's catalog, where the table gets the
+    folder's name."""
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = re.sub(r"\W", "_", os.path.basename(path))
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+     .option("path", path).format("parquet").saveAsTable(name))
+    return spark.table(name)

@@ -31,3 +31,21 @@ def test_spelling_key_groups_variants(spark):
     keys = {r["s"]: r["k"] for r in df.select("s", spelling_key(F.col("s")).alias("k")).collect()}
     assert keys["Epagneul Breton"] == keys["épagneul  breton "] == keys["Épagneul Breton"] == "epagneul breton"
     assert keys["Chihuahua"] == keys[" chihuahua"] != keys["Boxer"]
+
+
+def test_values_are_sorted_in_their_own_type(spark):
+    df = spark.createDataFrame([(9, -1.5, "9"), (10, 2.0, "10"), (None, 10.0, "b")], "i int, d double, s string")
+    got = {(r.column_name, r.value): r.code for r in encoding.vocabulary(df, ["i", "d", "s"]).collect()}
+    assert [got["i", "9"], got["i", "10"], got["i", None]] == [0, 1, 2]
+    assert [got["d", "-1.5"], got["d", "2.0"], got["d", "10.0"]] == [0, 1, 2] and [got["s", "10"], got["s", "9"]] == [0, 1]
+
+
+def test_ranks_from_ranges_equal_ranks_from_one_task(spark, tmp_path, monkeypatch):
+    df = spark.range(200_000).selectExpr(
+        "id * 7919 % 200003 AS number", "sha1(CAST(id % 50000 AS STRING)) AS text", "IF(id % 3 = 0, NULL, 'x') AS few")
+    columns = ["number", "text", "few"]
+    vocab, size = encoding.write_vocabulary(df, columns, str(tmp_path / "one"))
+    monkeypatch.setattr(encoding, "RANKED_AT_ONCE", 1000)
+    ranged, same = encoding.write_vocabulary(df, columns, str(tmp_path / "ranges"))
+    assert size == same == 250_002
+    assert vocab.count() == size and vocab.exceptAll(ranged).isEmpty()

@@ -130,3 +130,22 @@ def test_training_does_not_depend_on_partitions(spark):
     cfg = neural.TrainConfig(epochs=5, batch_size=64, starts=3, max_rows=300)
     one, other = (neural.train_starts(x, ["a", "b", "c"], "label", 3, "k", cfg) for x in (df.coalesce(1), df.repartition(7)))
     assert np.array_equal(one[0].flat(), other[0].flat()) and len(one[1]) == 5
+
+
+def test_shards_are_trained_on_in_bounded_blocks(spark, tmp_path):
+    rows = [(i, i % 3, (i // 3) % 2, 0, i % 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, a int, b int, c int, label int")
+
+    def trained(block_rows, partitions):
+        cfg = neural.TrainConfig(epochs=20, epochs_per_round=10, batch_size=32, learning_rate=0.01, shards=3, block_rows=block_rows)
+        path = str(tmp_path / f"{block_rows}-{partitions}")
+        return neural.train(df.repartition(partitions), ["a", "b", "c"], "label", 3, "k", cfg, path)
+
+    net, history, rounds = trained(100, 2)
+    assert rounds[-1]["train_rows"] == 3000 and rounds[-1]["shards"] == 3 and history[-1]["accuracy"] > 0.9
+    assert np.allclose(net.flat(), trained(100, 5)[0].flat())
+    local = neural._LocalTraining([3, 10, 8, 3], neural.TrainConfig(block_rows=50), 0, 1, 0, net.flat(), np.zeros_like(net.flat()))
+    for k in range(40):
+        local.add(np.zeros((30, 3)), np.zeros(30, np.int64))
+        assert len(local.y) < 100
+    assert local.result()["rows"][0] == 1200

@@ -54,3 +54,20 @@ def test_cold_join_is_keyed_on_owner_and_salt(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_aligning_bucketed_rows_moves_nothing(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = classifier.aligned_codes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+
+
+def test_only_numbers_travel_to_the_scoring(spark, sf0001):
+    for job in (classifier.fixed_weight_metrics, classifier.confusion, classifier.softmax_probs):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        scoring = next(line for line in plan.splitlines() if "MapInArrow" in line)
+        assert "_code" in plan and "breed1#" not in scoring and "owner_age_band" not in scoring
