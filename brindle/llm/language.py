@@ -26,7 +26,9 @@ def ngram_counts(text: str) -> np.ndarray | None:
     """How often each hashed run of one to three characters occurs, whatever the
     case; anything but a letter counts as a blank.  None without a letter."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(codes < 1 << 16, _letters()[codes & 0xFFFF], codes)
+    rare = codes >= 1 << 16
+    codes = np.where(rare, codes, _letters()[codes & 0xFFFF])
+    codes[rare] = [k if chr(k).isalpha() else 32 for k in codes[rare].tolist()]
     if not (codes != 32).any():
         return None
     codes = np.concatenate([[32], codes, [32]]).astype(np.uint32)
