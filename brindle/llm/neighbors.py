@@ -25,7 +25,9 @@ from brindle.llm.vectors import all_finite, in_blocks, matrix
 SHARD_ROWS = 8192
 QUERY_BLOCK = 4096
 DEGREE = 24
+# Candidates that a search keeps: for the edges of a new vector, and for a query.
 BEAM = 48
+QUERY_BEAM = 256
 # An edge goes if a kept one leads to a place this many times closer to its end.
 RELAXED = 1.2
 # Searches in step, and vectors that get their edges before any edge back is made.
@@ -166,7 +168,7 @@ def _answers(shard: dict, queries: np.ndarray, own: np.ndarray, k: int) -> Itera
     graph = Graph(vectors, edges)
     for start in range(0, len(queries), TOGETHER):
         block = queries[start:start + TOGETHER]
-        found, _ = graph.search((block / graph.scale).astype(np.float32), max(BEAM, 2 * k))
+        found, _ = graph.search((block / graph.scale).astype(np.float32), max(QUERY_BEAM, 2 * k))
         for j, ids in enumerate(found):
             ids = ids[ids < len(vectors)]
             far = np.sqrt(((vectors[ids] - block[j])**2).sum(1))

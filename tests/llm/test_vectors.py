@@ -56,3 +56,12 @@ def test_hard_negatives_equal_comparing_all(spark, vectors, odd):
 def test_scores_of_large_numbers_are_exact():
     a, b = np.array([[2**40 + 1, 3]]), np.array([[2**21, 1], [2**50, 7]])
     assert hard_negatives.scores(a, b).tolist() == [[(2**40 + 1) * 2**21 + 3, (2**40 + 1) * 2**50 + 21]]
+
+
+def test_search_finds_neighbours_of_vectors_outside_the_graph():
+    rng = np.random.default_rng(2)
+    vectors, others = rng.normal(size=(3000, 24)), rng.normal(size=(200, 24))
+    graph = neighbors.Graph(vectors)
+    found, _ = graph.search((others / graph.scale).astype(np.float32), neighbors.QUERY_BEAM)
+    wanted = np.argsort(((others[:, None] - vectors)**2).sum(2), 1)[:, :10]
+    assert np.mean([len(set(a[:10]) & set(b)) for a, b in zip(found.tolist(), wanted.tolist())]) > 9.5
