@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -30,3 +31,32 @@ def spelling_key(col: Column) -> Column:
     import it to run the function).
     """
     return F.pandas_udf(_keys, "string")(col)
+
+
+# Unicode's white space, for a character class in Python's and Java's patterns.
+WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+_BLANKS = re.compile(f"[{WHITE_SPACE}]+")
+
+
+def tidy_text(text: str) -> str:
+    """Without outer white space, each inner run of it one blank, in composed form."""
+    return unicodedata.normalize("NFC", _BLANKS.sub(" ", text).strip(" "))
+
+
+def unaccented(text: str) -> str:
+    """Lower case without nonspacing marks."""
+    return "".join(ch for ch in unicodedata.normalize("NFD", text.lower()) if unicodedata.category(ch) != "Mn")
+
+
+def trimmed(col: Column) -> Column:
+    """The text without outer white space."""
+    return F.regexp_replace(col, f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\\z", "")
+
+
+def tidy_and_key(col: Column) -> Column:
+    """A struct of ``tidy_text`` and its ``unaccented`` key; apply it to distinct values."""
+    def both(values: pd.Series) -> pd.DataFrame:
+        tidy = values.map(tidy_text)
+        return pd.DataFrame({"tidy": tidy, "key": tidy.map(unaccented)})
+
+    return F.pandas_udf(both, "tidy string, key string")(col)

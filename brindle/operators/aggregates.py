@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brindle.sources.sinks import write_table
+
 from brindle.functions.predicates import sole_value
 
 # A key is "hot" when it holds at least max(MIN_HOT_ROWS, rows / MAX_HOT_KEYS)
@@ -117,3 +119,20 @@ def breed_shares(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("pure_rows"), F.lit(0)).cast("bigint").alias("pure_rows"),
         F.lit(total).cast("bigint").alias("total"),
     ).withColumn("pct", percent(F.col("pure_rows"), F.col("total")))
+
+
+def running_totals(df: DataFrame, by: list[str], order: str, amount: str, path: str) -> DataFrame:
+    """Add ``total``, the sum of ``amount`` up to each row in its group, and ``sum``, that of the whole group.
+
+    ``order`` tells a group's rows apart.  Rows are sorted over ranges and written to
+    ``path``, so a large group is summed by many tasks; each range adds what the ones
+    before it hold."""
+    ranged = df.repartitionByRange(*by, order).withColumn("range", F.spark_partition_id())
+    ranged = write_table(ranged, path)
+    parts = ranged.groupBy("range", *by).agg(F.sum(amount).alias("part"))
+    group = Window.partitionBy(*by)
+    before = F.sum("part").over(group.orderBy("range")) - F.col("part")
+    starts = parts.select("range", *by, before.alias("before"), F.sum("part").over(group).alias("sum"))
+    inside = F.sum(amount).over(Window.partitionBy("range", *by).orderBy(order))
+    return ranged.withColumn("inside", inside).join(starts, ["range", *by]).select(
+        *df.columns, (F.col("inside") + F.col("before")).alias("total"), "sum")

@@ -96,3 +96,25 @@ def compare(rows: DataFrame, inputs: dict[str, int], label: str, classes: int) -
         vectors.unpersist()
     return rows.sparkSession.createDataFrame(
         [(name, n, None if h is None else h / n) for name, h in hits.items()], "model string, test_rows long, accuracy double")
+
+
+def likeliest_labels(train: DataFrame, rows: DataFrame, inputs: list[str], label: str) -> DataFrame:
+    """Naive Bayes' ``likeliest`` label for each combination of ``inputs`` in ``rows``.
+
+    Works on the values themselves, NULL being one, and scores as in
+    ``naive_bayes_hits``; of equal scores the first label in order wins.  NULL without
+    train rows.  ``label`` has few distinct values."""
+    totals = sorted(train.groupBy(label).agg(F.count("*")).collect())
+    combined = rows.select(*inputs).distinct()
+    if not totals:
+        return combined.withColumn("likeliest", F.lit(None).cast(train.schema[label].dataType))
+    categories = train.agg(*[F.count_distinct(F.struct(name)) for name in inputs]).first()
+    scores = [F.lit(float(n)) for _, n in totals]
+    for name, m in zip(inputs, categories):
+        per_label = [F.count_if(F.col(label) == value).alias(f"{name}_{k}") for k, (value, _) in enumerate(totals)]
+        counts = train.groupBy(F.col(name).alias(f"{name}_value")).agg(*per_label)
+        combined = combined.join(counts, F.col(name).eqNullSafe(F.col(f"{name}_value")), "left")
+        for k, (_, n) in enumerate(totals):
+            scores[k] = scores[k] * ((F.coalesce(f"{name}_{k}", F.lit(0)) + 1) / F.lit(float(n + m)))
+    names = F.array(*[F.lit(value) for value, _ in totals])
+    return combined.select(*inputs, F.get(names, arrays.argmax(F.array(*scores))).alias("likeliest"))

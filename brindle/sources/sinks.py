@@ -46,3 +46,9 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int | None = Non
     (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).format("parquet").saveAsTable(name))
     return spark.table(name)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header below the new folder ``path``; text keeps its outer blanks."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
