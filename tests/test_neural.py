@@ -149,3 +149,24 @@ def test_shards_are_trained_on_in_bounded_blocks(spark, tmp_path):
         local.add(np.zeros((30, 3)), np.zeros(30, np.int64))
         assert len(local.y) < 100
     assert local.result()["rows"][0] == 1200
+
+
+def test_equal_rows_of_large_shards_are_weighted_examples(spark):
+    df = spark.range(6000).selectExpr("id k", "id % 3 a", "id % 2 b", "0 c", "id % 3 label")
+    cfg = neural.TrainConfig(epochs=40, epochs_per_round=20, batch_size=32, learning_rate=0.01, shards=2, shard_examples=100)
+    net, history, rounds = neural.train(df, ["a", "b", "c"], "label", 3, "k", cfg)
+    assert rounds[-1]["train_rows"] == 6000 and rounds[-1]["shards"] == 2 and history[-1]["accuracy"] > 0.9
+    rows = df.selectExpr("0 _shard", "a _x0", "label _y", "k _order")
+    examples = neural.weighted_examples(rows, 30, 1).collect()
+    assert len(examples) <= 6000 / 30 + 3 and abs(sum(e["_weight"] for e in examples) - 6000) < 1e-9
+    assert max(e["_weight"] for e in examples) <= 30
+
+
+def test_a_weight_counts_like_equal_rows():
+    rng = np.random.default_rng(5)
+    x, y, weight = rng.random((20, 3)), rng.integers(0, 5, 20), rng.integers(1, 6, 20)
+    first = neural.init_network(3, 5, seed=2).flat()
+    one, other = (neural.FlatModel([3, 10, 8, 5], first, np.zeros_like(first)) for _ in range(2))
+    sums = one.step(x, y, 0.01, 0.9, 1e-7, weight.astype(float))
+    assert np.allclose(sums, other.step(np.repeat(x, weight, axis=0), np.repeat(y, weight), 0.01, 0.9, 1e-7))
+    assert np.allclose(one.params, other.params, atol=1e-9)
