@@ -168,31 +168,112 @@ def filled_nutrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Scenarios that are compared in one pass over the catalogue, and how many at a time.
 SCENARIOS_PER_PASS = 20_000
-_AT_ONCE = 200
+_AT_ONCE = 2000
+# Products that a task holds at once, and how many are compared without dividing them further.
+_HELD = 1 << 19
+_TOGETHER = 256
+
+
+class _Nearest:
+    """Each scenario's ``k`` nearest products so far, nearest first.
+
+    Products are halved again and again along their widest feature.  Each part is compared
+    only with the scenarios that may have one of their nearest products within its bounds."""
+
+    def __init__(self, scenarios: np.ndarray, scale: np.ndarray, k: int):
+        self.used = np.flatnonzero(scale)
+        self.scenarios, self.scale, self.k = scenarios[:, self.used], scale[self.used], k
+        self.distances = np.full((len(scenarios), k), np.inf)
+        self.ids = np.full((len(scenarios), k), np.iinfo(np.int64).max)
+        # No product with a larger squared distance is among the nearest.
+        self.limits = np.full(len(scenarios), np.inf)
+
+    def add(self, ids: np.ndarray, facts: np.ndarray) -> None:
+        facts = facts[:, self.used]
+        everyone = np.arange(len(self.scenarios))
+        if np.isinf(self.limits).any():
+            some = facts[::-(-len(facts) // (16 * _TOGETHER))]
+            for start in range(0, len(everyone), _AT_ONCE):
+                self._limit(everyone[start:start + _AT_ONCE], some)
+        self._search(everyone, ids, facts)
+
+    def _squares(self, who: np.ndarray, facts: np.ndarray, less: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances, ``less`` a number per scenario, and how far off they may be.
+
+        One matrix product gives them all: a^2 - 2ab + b^2."""
+        middle = facts[0]
+        a, b = (self.scenarios[who] - middle) / self.scale, (facts - middle) / self.scale
+        aa, bb = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
+        left, right = np.column_stack([a, aa - less, np.ones(len(a))]), np.column_stack([-2 * b, np.ones(len(b)), bb])
+        return left @ right.T, 1e-12 * (aa + bb.max())
+
+    def _limit(self, who: np.ndarray, facts: np.ndarray) -> None:
+        if len(facts) >= self.k:
+            squares, error = self._squares(who, facts)
+            found = np.partition(squares, self.k - 1, axis=1)[:, self.k - 1] + error
+            self.limits[who] = np.fmin(self.limits[who], found)
+
+    def _search(self, who: np.ndarray, ids: np.ndarray, facts: np.ndarray) -> None:
+        low, high = facts.min(axis=0), facts.max(axis=0)
+        points = self.scenarios[who]
+        gaps = (points - np.clip(points, low, high)) / self.scale
+        who = who[np.einsum("ij,ij->i", gaps, gaps) * (1 - 1e-12) <= self.limits[who]]
+        if not len(who):
+            return
+        if (low == high).all():  # equally near to every scenario
+            first = np.argsort(ids)[:self.k]
+            ids, facts = ids[first], facts[first]
+        if len(ids) <= _TOGETHER:
+            for start in range(0, len(who), _AT_ONCE):
+                self._compare(who[start:start + _AT_ONCE], ids, facts)
+            return
+        half = len(ids) // 2
+        order = np.argpartition(facts[:, np.argmax((high - low) / self.scale)], half)
+        for part in (order[:half], order[half:]):
+            self._search(who, ids[part], facts[part])
+
+    def _compare(self, who: np.ndarray, ids: np.ndarray, facts: np.ndarray) -> None:
+        limits = self.limits[who]
+        over, error = self._squares(who, facts, np.where(np.isinf(limits), 0.0, limits))
+        row, place = np.divmod(np.flatnonzero(over <= np.where(np.isinf(limits), np.inf, error)[:, None]), len(ids))
+        exact = np.zeros(len(row))
+        for f, scale in enumerate(self.scale):
+            exact += ((self.scenarios[who[row], f] - facts[place, f]) / scale) ** 2
+        touched, row = np.unique(row, return_inverse=True)
+        touched = who[touched]
+        # The nearest so far and the new ones, by scenario, distance and id.
+        rows = np.concatenate([np.repeat(np.arange(len(touched)), self.k), row])
+        distances = np.concatenate([self.distances[touched].ravel(), np.sqrt(exact)])
+        products = np.concatenate([self.ids[touched].ravel(), ids[place]])
+        order = np.lexsort((products, distances, rows))
+        starts = np.searchsorted(rows[order], np.arange(len(touched)))
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.distances[touched], self.ids[touched] = distances[best], products[best]
+        self.limits[touched] = np.fmin(self.limits[touched], self.distances[touched, -1] ** 2 * (1 + 1e-12))
 
 
 def _nearest_of_task(scenarios: np.ndarray, scale: np.ndarray, k: int):
     """Each scenario's ``k`` nearest products among those of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(scenarios), k), np.inf)
-        ids = np.full((len(scenarios), k), np.iinfo(np.int64).max)
+        nearest = _Nearest(scenarios, scale, k)
+        held, rows = [], 0
+
+        def search() -> None:
+            table = pa.Table.from_batches(held)
+            nearest.add(table.column(0).to_numpy(), np.column_stack([c.to_numpy() for c in table.columns[1:]]))
+
         for batch in batches:
-            for offset in range(0, batch.num_rows, 8192):
-                part = batch.slice(offset, 8192)
-                keys = part.column(0).to_numpy()
-                facts = np.column_stack([c.to_numpy(zero_copy_only=False) for c in part.columns[1:]])
-                for start in range(0, len(scenarios), _AT_ONCE):
-                    some = slice(start, start + _AT_ONCE)
-                    squares = np.zeros((len(scenarios[some]), len(keys)))
-                    for f in np.flatnonzero(scale):
-                        squares += ((scenarios[some, f, None] - facts[None, :, f]) / scale[f]) ** 2
-                    distances = np.concatenate([best[some], np.sqrt(squares)], axis=1)
-                    products = np.concatenate([ids[some], np.broadcast_to(keys, squares.shape)], axis=1)
-                    order = np.lexsort((products, distances))[:, :k]
-                    best[some], ids[some] = np.take_along_axis(distances, order, 1), np.take_along_axis(products, order, 1)
-        row, place = np.nonzero(np.isfinite(best))
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= _HELD:
+                search()
+                held, rows = [], 0
+        if rows:
+            search()
+        row, place = np.nonzero(np.isfinite(nearest.distances))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row.astype(np.int32)), pa.array(ids[row, place]), pa.array(best[row, place])], ["scenario", "product_id", "distance"])
+            [pa.array(row.astype(np.int32)), pa.array(nearest.ids[row, place]), pa.array(nearest.distances[row, place])],
+            ["scenario", "product_id", "distance"])
     return run
 
 

@@ -60,3 +60,27 @@ def test_facts_that_no_product_has(spark, tmp_path):
     assert catalogue.fill_nutrition(df.limit(0), str(tmp_path / "b")).count() == 0
     nothing = catalogue.closest_products(df.selectExpr("product_id AS scenario_id", *columns), df.selectExpr("*", "'a' AS name", "1.0 AS rating"), columns)
     assert nothing.count() == 0
+
+
+def test_nearest_products_are_found_without_comparing_all():
+    rng = np.random.default_rng(8)
+    facts = rng.integers(0, 30, (40_000, 4)).astype(float)
+    facts[:9000] = facts[0]  # many products alike
+    ids, scale = rng.permutation(len(facts)), np.array([3.0, 0.0, 2.0, 5.0])
+    scenarios = np.concatenate([rng.uniform(-20, 60, (60, 4)), facts[:1]])
+    compared = 0
+
+    class Counted(catalogue._Nearest):
+        def _compare(self, who, ids, facts):
+            nonlocal compared
+            compared += len(who) * len(ids)
+            super()._compare(who, ids, facts)
+
+    nearest = Counted(scenarios, scale, 5)
+    for start in range(0, len(ids), 25_000):
+        nearest.add(ids[start:start + 25_000], facts[start:start + 25_000])
+    for k, scenario in enumerate(scenarios):
+        squares = sum(((scenario[f] - facts[:, f]) / scale[f]) ** 2 for f in (0, 2, 3))
+        order = np.lexsort((ids, np.sqrt(squares)))[:5]
+        assert nearest.ids[k].tolist() == ids[order].tolist() and np.array_equal(nearest.distances[k], np.sqrt(squares)[order])
+    assert compared < len(scenarios) * len(facts) / 4
