@@ -16,6 +16,8 @@ from brindle.functions import arrays
 # MLlib's models tell this many categories per column apart.  Rarer ones, and those
 # that no train row has, count as the rarest of these.
 TOLD_APART = 1000
+# MLlib's models learn from all rows up to this many, and from weighted ones beyond.
+EXAMPLES = 1 << 18
 
 
 def class_counts(train: DataFrame, label: str, classes: int) -> list[int]:
@@ -67,13 +69,31 @@ def with_vectors(train: DataFrame, rows: DataFrame, inputs: list[str]) -> DataFr
     return VectorAssembler(inputCols=ranks, outputCol="ranks").transform(rows).drop(*hot, *ranks)
 
 
-def estimators(label: str, seed: int = 42) -> dict:
-    """MLlib's classifiers: logistic regression on sparse one-hot vectors, trees on categories."""
-    trees = dict(featuresCol="ranks", labelCol=label, maxBins=TOLD_APART, seed=seed)
+def with_weights(rows: DataFrame, n: int) -> DataFrame:
+    """Add ``weight``, the number of equal rows that one stands for.
+
+    It is 1 for up to ``EXAMPLES`` of ``n`` train rows.  Of more, equal ones are put together, with
+    a weight of n / EXAMPLES at most, so that a forest's samples still vary by small steps."""
+    unit = -(-n // EXAMPLES)
+    if unit <= 1:
+        return rows.withColumn("weight", F.lit(1.0))
+    parts = F.ceil(F.col("n") / unit).cast("int")
+    equal = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+    examples = equal.select(*rows.columns, (F.col("n") / parts).alias("weight"), F.explode(F.array_repeat(F.lit(0), parts)).alias("part"))
+    return examples.drop("part").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def estimators(label: str, seed: int = 42, n: int = 0) -> dict:
+    """MLlib's classifiers: logistic regression on sparse one-hot vectors, trees on categories.
+
+    A leaf has at least five rows; with more than ``EXAMPLES`` of ``n`` train rows their weights count."""
+    leaf = dict(minInstancesPerNode=5) if n <= EXAMPLES else dict(minWeightFractionPerNode=4.5 / n)
+    trees = dict(featuresCol="ranks", labelCol=label, weightCol="weight", maxBins=TOLD_APART, seed=seed, **leaf)
     return {
-        "logistic_regression": LogisticRegression(featuresCol="one_hot", labelCol=label, family="multinomial", maxIter=30, regParam=1e-4),
-        "decision_tree": DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=5, **trees),
-        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=5, **trees),
+        "logistic_regression": LogisticRegression(featuresCol="one_hot", labelCol=label, family="multinomial", maxIter=30, regParam=1e-4,
+                                                  weightCol="weight"),
+        "decision_tree": DecisionTreeClassifier(maxDepth=6, **trees),
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=6, **trees),
     }
 
 
@@ -89,10 +109,12 @@ def compare(rows: DataFrame, inputs: dict[str, int], label: str, classes: int) -
     if n and sum(totals):
         hits["majority"] = test.where(F.col(label) == totals.index(max(totals))).count()
         hits["naive_bayes"] = naive_bayes_hits(train, test, inputs, label, classes)
-        vectors = with_vectors(train, rows, list(inputs)).persist()
-        for name, estimator in estimators(label).items():
+        examples = with_weights(rows.select(*inputs, label, "side"), sum(totals))
+        vectors = with_vectors(train, examples, list(inputs)).persist()
+        for name, estimator in estimators(label, n=sum(totals)).items():
             model = estimator.fit(vectors.where("side = 'train'"))
-            hits[name] = model.transform(vectors.where("side = 'test'")).where(F.col("prediction") == F.col(label)).count()
+            right = model.transform(vectors.where("side = 'test'")).where(F.col("prediction") == F.col(label))
+            hits[name] = round(right.agg(F.sum("weight")).first()[0] or 0)
         vectors.unpersist()
     return rows.sparkSession.createDataFrame(
         [(name, n, None if h is None else h / n) for name, h in hits.items()], "model string, test_rows long, accuracy double")
