@@ -6,9 +6,8 @@ the model's merges leave them apart, and infinitely much if they would have
 joined across the border.  Characters without a piece are written as bytes.
 Composed with a text, only the model's own segmentation has a finite cost.
 
-No piece reaches from a word into the blanks behind it, so the distinct words of
-a batch are encoded on their own, all at once: in each step every word tries its
-next arc.
+No piece reaches from a word into the blanks behind it, so distinct words are
+encoded on their own, many at once: in each step every word tries its next arc.
 """
 
 from __future__ import annotations
@@ -24,16 +23,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brindle.llm.text import in_parts
+
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
-# Bytes of text that are encoded at once.
-PART = 16 << 20
+# Bytes of text that are cut into words at once, and of distinct words whose ids are
+# kept for the texts that follow in a batch.
+PART, KNOWN = 2 << 20, 4 << 20
 # Words of more characters are encoded one by one, as the others would wait for them.
 LONG = 500
 # Arcs whose cost is kept for long words, for all pieces together.
 BORDERS = 1_000_000
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts with the blanks before them, and how many come before
+    each text and after the last."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    # One byte for each blank, so that words can be cut by comparing bytes.
+    begun = pc.replace_substring_regex(pc.replace_substring(texts, SPACE, " "), r"\A(?s:(.))", r" \1")
+    text_ends = np.frombuffer(begun.buffers()[1], np.int64)[begun.offset:][:len(begun) + 1]
+    data = np.frombuffer(begun.buffers()[2] or b"", np.uint8)[:text_ends[-1]]
+    blank, line = data == ord(" "), data == ord("\n")
+    cut = line.copy()
+    cut[1:] |= line[:-1] | blank[1:] & ~blank[:-1]
+    cut[text_ends[:-1][np.diff(text_ends) > 0]] = True
+    starts = np.flatnonzero(cut)
+    offsets = np.append(starts, len(data))
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), begun.buffers()[2])
+    return words.dictionary_encode(), np.searchsorted(starts, text_ends)
+
+
 class _Numbers:
     """A fixed map from integers to integers of 0 or more, for whole arrays."""
 
@@ -246,7 +266,8 @@ class PieceModel:
         if not self.all_ordered:
             alone |= pc.match_substring_regex(words, self.unordered).to_numpy(zero_copy_only=False)
         together = words.filter(pa.array(~alone))
-        points = np.frombuffer("".join(together.to_pylist()).encode("utf-32-le"), np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(together)], together), pa.scalar("", together.type))[0].as_py()
+        points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
         ends = np.cumsum(lengths[~alone], dtype=np.int64)
         places, symbols = self._paths(points, ends - lengths[~alone], ends)
         ids = self.written[symbols]
@@ -272,23 +293,29 @@ class PieceModel:
                 for k in ([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of piece ids for each text; an empty one for NULL and empty texts."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        # One byte for each blank, so that words can be cut by comparing bytes.
-        begun = pc.replace_substring_regex(pc.replace_substring(texts, SPACE, " "), r"\A(?s:(.))", r" \1")
-        text_ends = np.frombuffer(begun.buffers()[1], np.int64)[begun.offset:][:len(begun) + 1]
-        data = np.frombuffer(begun.buffers()[2] or b"", np.uint8)[:text_ends[-1]]
-        blank, line = data == ord(" "), data == ord("\n")
-        cut = line.copy()
-        cut[1:] |= line[:-1] | blank[1:] & ~blank[:-1]
-        cut[text_ends[:-1][np.diff(text_ends) > 0]] = True
-        starts = np.flatnonzero(cut)
-        offsets = np.append(starts, len(data))
-        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), begun.buffers()[2]).dictionary_encode()
-        distinct = pc.replace_substring(words.dictionary, " ", SPACE)
-        lists = self._encoded_words(distinct).take(words.indices)
-        ends = lists.offsets.to_numpy()[np.searchsorted(starts, text_ends)]
-        return pa.ListArray.from_arrays((ends - ends[0]).astype(np.int32), lists.flatten())
+        """A list of piece ids for each text; an empty one for NULL and empty texts.
+
+        Texts are taken in parts, and each part adds its new words to the known ones,
+        so that a large batch needs little more memory than its texts and ids."""
+        known, lists = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.int32()))
+        # Room for the blank put before each text and for blanks written as three bytes;
+        # what stays unused takes no memory.
+        found = np.empty(3 * ((pc.sum(pc.binary_length(texts)).as_py() or 0) + len(texts)), np.int32)
+        ends = [np.zeros(1, np.int32)]
+        for part in in_parts(texts, PART):
+            words, text_ends = _cut_into_words(part)
+            at = pc.index_in(words.dictionary, known)
+            new = words.dictionary.filter(at.is_null())
+            at = pc.coalesce(at, pa.array(len(known) + np.cumsum(at.is_null()) - 1, pa.int32()))
+            known = pa.concat_arrays([known, new])
+            lists = pa.concat_arrays([lists, self._encoded_words(pc.replace_substring(new, " ", SPACE))])
+            ids, begin = lists.take(at.take(words.indices)), ends[-1][-1]
+            ends.append((begin + ids.offsets.to_numpy()[text_ends[1:]]).astype(np.int32))
+            found[begin:begin + len(ids.values)] = ids.values
+            if known.nbytes > KNOWN:
+                known, lists = words.dictionary, lists.take(at)
+        ends = np.concatenate(ends)
+        return pa.ListArray.from_arrays(ends, found[:ends[-1]])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -311,9 +338,7 @@ def piece_ids(text: Column, model: PieceModel) -> Column:
     """The ids of the text's pieces; an empty array for NULL and empty texts."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encoded(texts: pa.Array) -> pa.Array:
-        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // PART
-        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-        return pa.concat_arrays([model.encode(texts[a:b]) for a, b in zip(starts, starts[1:])])
+        return model.encode(texts)
 
     return encoded(text)
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brindle.llm.text import in_parts
+
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -41,8 +43,8 @@ _SETS = [frozenset(a) for a in ALPHABETS]
 # Lengths from which prose and candidates are compared with each other.
 LENGTHS = (20, 26, 32, 40, 64)
 BINS = 80
-# Strings of prose that are scored at once.
-BLOCK = 1 << 13
+# Strings of prose that are scored at once, and bytes of text whose prose is joined at once.
+BLOCK, PART = 1 << 13, 1 << 20
 
 # For every byte: the alphabets that hold it, as bits, and its place in each.
 _HELD = np.array([sum((chr(b) in a) << k for k, a in enumerate(ALPHABETS)) for b in range(256)], np.uint8)
@@ -165,8 +167,8 @@ def scan(text: str) -> list[tuple[int, int, int, int, int]]:
 def _counts_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Evidence of prose and of unbroken strings, over all texts of a task."""
     counts = np.zeros((2, len(LENGTHS), BINS), np.int64)
-    for batch in batches:
-        texts = [t for t in batch.column(0).to_pylist() if t]
+    for part in (part for batch in batches for part in in_parts(batch.column(0), PART)):
+        texts = [t for t in part.to_pylist() if t]
         counts[0] += prose_counts(texts)
         for text in texts:
             for s in UNBROKEN.finditer(text):

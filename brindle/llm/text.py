@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +38,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even where the
     body uses it inside a lambda that runs for every array element."""
     return F.transform(F.array(value), body)[0]
+
+
+def in_parts(texts: pa.Array, size: int) -> list[pa.Array]:
+    """The texts cut into runs of about ``size`` bytes, so that work on one run needs
+    little memory; a longer text stays whole, and no texts are one empty run."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // size
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(starts, starts[1:])]
